@@ -103,16 +103,11 @@ def java_string_hash(col) -> Column:
     The text is encoded as UTF-16 code units, exactly as Java hashes it, and
     folded with ``h = h * 31 + unit`` modulo 2^32.
     """
-    units = F.lower(F.hex(F.encode(_c(col), "UTF-16BE")))
-    n = F.length(units) / 4
-    idx = F.when(n > 0, F.sequence(F.lit(0), (n - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
+    units = F.regexp_extract_all(F.hex(F.encode(_c(col), "UTF-16BE")), F.lit("(....)"), 1)
     return F.aggregate(
-        idx,
+        units,
         F.lit(0).cast("bigint"),
-        lambda h, i: F.pmod(
-            h * 31 + F.conv(F.substring(units, i * 4 + 1, 4), 16, 10).cast("bigint"),
-            F.lit(4294967296),
-        ),
+        lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(4294967296)),
     )
 
 
@@ -137,6 +132,7 @@ def key_body_hex(id_col, format_col) -> Column:
 def key_prefix_hex(id_col, format_col, body_hex) -> Column:
     """Hex of the 4-byte key prefix; 00000000 and 80000000 become 7fffffff."""
     i, f, body = _c(id_col), _c(format_col), _c(body_hex)
+    # Callers pass column references, so the pieces below are evaluated once.
     raw = (
         F.when(f.isin(UUID, BARE_UUID, LONG, POSITIVE_LONG), F.substring(body, 1, 8))
         .when(f == HEX, _hex8(F.crc32(F.unhex(body))))

@@ -257,8 +257,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     m = up.groupBy("u").agg(F.max("v").alias("m"))
     star = up.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
-    keep_down = e.where(F.col("v") < F.col("u")).join(m, "u", "left_anti")
-    return _sym(star.unionByName(own).unionByName(keep_down).where(F.col("u") != F.col("v")))
+    return _sym(star.unionByName(own).where(F.col("u") != F.col("v")))
 
 
 def connected_roots(links: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -267,9 +266,9 @@ def connected_roots(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     the edge set is a star around each root; O(log n) rounds, each a few
     shuffles, with no group ever collected into one task."""
     e = cut_lineage(_sym(links.where(F.col("u") != F.col("v"))))
-    for _ in range(max_rounds):
+    for rnd in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.subtract(e).limit(1).count() + e.subtract(nxt).limit(1).count()
+        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:
             break

@@ -44,6 +44,14 @@ def with_key(df: DataFrame, vertex_col: str, registry: DataFrame, out: str = "ke
     registered or its id does not fit the space's format."""
     p = f"_{out}_"
     joined = with_space_info(df, vertex_col, registry, p)
-    canon = ids.canonical_id(ids.vertex_id(vertex_col), F.col(f"{p}format"))
-    key = F.when(ids.has_space(vertex_col) & canon.isNotNull(), ids.key_hex(canon, F.col(f"{p}format"), F.col(f"{p}code")))
-    return joined.withColumn(out, key).drop(f"{p}space", f"{p}format", f"{p}kind", f"{p}code")
+    fmt = F.col(f"{p}format")
+    # Each part is its own column so that no sub-expression is compiled twice.
+    staged = joined.withColumn(
+        f"{p}canon", F.when(ids.has_space(vertex_col), ids.canonical_id(ids.vertex_id(vertex_col), fmt))
+    ).withColumn(f"{p}body", ids.key_body_hex(F.col(f"{p}canon"), fmt))
+    staged = staged.withColumn(f"{p}prefix", ids.key_prefix_hex(F.col(f"{p}canon"), fmt, F.col(f"{p}body")))
+    code = F.lpad(F.lower(F.hex(F.col(f"{p}code").bitwiseAND(0xFFFF))), 4, "0")
+    key = F.when(F.col(f"{p}canon").isNotNull(), F.concat(F.col(f"{p}prefix"), code, F.col(f"{p}body")))
+    return staged.withColumn(out, key).drop(
+        f"{p}space", f"{p}format", f"{p}kind", f"{p}code", f"{p}canon", f"{p}body", f"{p}prefix"
+    )

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.probability import combine_p8, meets
-from idweave.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
+from idweave.operators.lookup import lookup_side
 from idweave.operators.ordering import global_position
 from idweave.session import cut_lineage
 
 EDGE_COLUMNS = ["src", "dst", "p8", "vendor", "ts"]
 
+# Largest frontier (rows, counted each round) that is broadcast to the join with the state.
+FRONTIER_BROADCAST_ROWS = 1_000_000
+
 
 class RoundLimitExceeded(RuntimeError):
     """An iterative operator did not converge within its round limit."""
@@ -68,7 +71,7 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 
 def drop_blocked_vertices(deltas: DataFrame, blocked: DataFrame) -> DataFrame:
     """Deltas whose src and dst are both not blocked (a null dst is not blocked)."""
-    b = bounded_broadcast(blocked.select(F.col("vertex").alias("_bv")).distinct())
+    b = lookup_side(blocked.select(F.col("vertex").alias("_bv")).distinct())
     kept = deltas.join(b, deltas["src"] == b["_bv"], "left_anti")
     return kept.join(b, kept["dst"] == b["_bv"], "left_anti")
 
@@ -97,7 +100,7 @@ def retract_edges(state: DataFrame, retractions: DataFrame) -> DataFrame:
 
 def drop_vertices(state: DataFrame, vertices: DataFrame, both_ends: bool = False) -> DataFrame:
     """Remove the outgoing edges of ``vertices`` (and incoming ones with ``both_ends``)."""
-    v = bounded_broadcast(vertices.select(F.col("vertex").alias("_v")).distinct())
+    v = lookup_side(vertices.select(F.col("vertex").alias("_v")).distinct())
     kept = state.join(v, state["src"] == v["_v"], "left_anti")
     if both_ends:
         kept = kept.join(v, kept["dst"] == v["_v"], "left_anti")
@@ -161,7 +164,7 @@ def exchange_neighbors(new: DataFrame, state: DataFrame, min_probability: float
     s = state.where(meets(F.col("p8"), min_probability)).select(
         F.col("src").alias("k2"), F.col("dst").alias("y"), F.col("p8").alias("b"), F.col("ts").alias("t2")
     )
-    if new_count is not None and new_count <= BROADCAST_MAX_ROWS:
+    if new_count is not None and new_count <= FRONTIER_BROADCAST_ROWS:
         n = F.broadcast(n)
     j = n.join(s, (n["k"] == s["k2"]) & (n["x"] != s["y"]))
     p8 = combine_p8(F.col("a"), F.col("b"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions import ids
 from idweave.functions.probability import quantise
-from idweave.operators.lookup import bounded_broadcast, registry_columns
+from idweave.operators.lookup import lookup_side, registry_columns
 from idweave.sources.crosswalk import FIELDS, split_lines
 from idweave.sources.syncs import USER_IMPORT, parse_messages
 
@@ -78,7 +78,7 @@ def filter_id_spaces(syncs: DataFrame, spaces: Sequence[str] = DEFAULT_SYNC_SPAC
 def _flag_join(df: DataFrame, key: Column, lookup: DataFrame, lookup_key: Column, flag: str) -> DataFrame:
     """Adds boolean ``flag``: whether ``key`` is in the lookup (null keys never match)."""
     keys = lookup.select(lookup_key.alias(f"_{flag}_k")).where(F.col(f"_{flag}_k").isNotNull()).distinct()
-    keys = bounded_broadcast(keys.withColumn(flag, F.lit(True)))
+    keys = lookup_side(keys.withColumn(flag, F.lit(True)))
     joined = df.withColumn(f"_{flag}_l", key).join(keys, F.col(f"_{flag}_l") == F.col(f"_{flag}_k"), "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(f"_{flag}_l", f"_{flag}_k")
 
@@ -128,7 +128,7 @@ def annotate_syncs(
     """
     parsed = parse_messages(log)
     flagged = with_blocklist_flags(parsed, lists)
-    reg = bounded_broadcast(
+    reg = lookup_side(
         registry_columns(registry).select(F.col("space").alias("_ps"), F.col("format").alias("_pf"))
     )
     flagged = flagged.join(reg, flagged["id_space"] == reg["_ps"], "left")
@@ -228,7 +228,7 @@ def normalize_ids(df: DataFrame, vertex_col: str, registry: DataFrame) -> DataFr
     ``norm_reason``: null when valid, else ``null_input``, ``unknown_space``
     (space not registered, compared exactly) or ``bad_format``.
     """
-    reg = bounded_broadcast(
+    reg = lookup_side(
         registry_columns(registry).select(F.col("space").alias("_ns"), F.col("format").alias("_nf"))
     )
     v = F.col(vertex_col)
@@ -298,7 +298,7 @@ def annotate_crosswalk(
     df = df.withColumn("left_space", _type_space(F.col("left_type"))).withColumn(
         "right_space", _type_space(F.col("right_type"))
     )
-    reg = bounded_broadcast(registry_columns(registry).select("space", "format"))
+    reg = lookup_side(registry_columns(registry).select("space", "format"))
     for side in ("left", "right"):
         r = reg.select(F.col("space").alias(f"_{side}_s"), F.col("format").alias(f"{side}_format"))
         df = df.join(r, df[f"{side}_space"] == r[f"_{side}_s"], "left").drop(f"_{side}_s")
@@ -363,7 +363,7 @@ def make_edges(pairs: DataFrame, vendors: DataFrame, vendor_name: str, ts: int,
     """Edges from scored pairs ``(src, dst, p)``: the vendor must be registered and
     ``0 <= p <= 1``; ``p8 = floor(p * 255)``.  Other pairs are rejected with a reason."""
     # The vendor is one value: resolve it with a left join on a constant key.
-    code = bounded_broadcast(
+    code = lookup_side(
         vendors.filter(F.col("vendor_name") == vendor_name)
         .groupBy()
         .agg(F.min("vendor").alias("_vc"))

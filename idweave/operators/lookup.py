@@ -1,7 +1,11 @@
 """Lookup tables (id space registry, vendor codes, blocklists) joined to big inputs.
 
-A lookup is broadcast only after its size has been checked; above the limit
-it is joined with an ordinary shuffle join instead.
+Lookups are joined without a broadcast hint.  Spark broadcasts a join side
+only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``:
+at planning time from file statistics, and again at run time, when adaptive
+execution sees the real size of a materialised shuffle stage.  A lookup that
+grows past the threshold keeps a shuffle join, so the size check is Spark's
+own and costs no extra job.
 """
 
 from __future__ import annotations
@@ -11,14 +15,10 @@ from pyspark.sql import functions as F
 
 from idweave.functions import ids
 
-# Largest lookup (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def lookup_side(df: DataFrame) -> DataFrame:
+    """The lookup side of a join; broadcast by Spark when its measured size allows."""
+    return df
 
 
 def registry_columns(registry: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def registry_columns(registry: DataFrame) -> DataFrame:
 
 def with_space_info(df: DataFrame, vertex_col: str, registry: DataFrame, prefix: str) -> DataFrame:
     """Adds ``<prefix>space``, ``<prefix>format``, ``<prefix>kind`` and ``<prefix>code`` by the vertex's space."""
-    reg = bounded_broadcast(
+    reg = lookup_side(
         registry_columns(registry).select(
             F.col("space").alias(f"{prefix}space"),
             F.col("format").alias(f"{prefix}format"),

@@ -51,10 +51,14 @@ def work_path(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of the executor that computed it,
-    unlike a local checkpoint, and keeps iterative plans from growing.
+    The table survives the loss of the executors that computed it (unlike a
+    local checkpoint), keeps iterative plans from growing, and costs one job:
+    an eager RDD checkpoint would compute the plan twice.  The file sizes also
+    give the planner real statistics for its broadcast decisions.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/idweave-cuts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

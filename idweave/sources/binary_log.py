@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions import ids
-from idweave.operators.lookup import bounded_broadcast
+from idweave.operators.lookup import lookup_side
 
 # Smallest encoded edge, in hex digits: ts 8 + length 1 + version 1 + p8 1 + vendor 2 bytes.
 MIN_EDGE_HEX = 2 * 13
@@ -68,7 +68,7 @@ def _parse_edges(v, count):
 
 def _decode_key(df: DataFrame, key_col: str, registry: DataFrame, out: str) -> DataFrame:
     """Adds ``out``, the vertex text of a hex key, or null when its space code is unknown."""
-    reg = bounded_broadcast(
+    reg = lookup_side(
         registry.select(
             F.col("code").alias(f"{out}_code"),
             F.col("space").alias(f"{out}_space"),
@@ -136,7 +136,7 @@ def import_binary_log(records: DataFrame, registry: DataFrame, vendors: DataFram
         "record_id", "src", "iter", F.explode("parse.edges").alias("e")
     )
     edges = _decode_key(edges.withColumn("dst_key", F.col("e.key")), "dst_key", registry, "dst")
-    vend = bounded_broadcast(vendors.select(F.col("vendor").alias("known_vendor")))
+    vend = lookup_side(vendors.select(F.col("vendor").alias("known_vendor")))
     edges = edges.join(vend, F.col("e.vendor") == F.col("known_vendor"), "left")
     bad_dst = F.max(F.col("dst").isNull().cast("int")).over(Window.partitionBy("record_id"))
     edges = edges.withColumn("bad_dst", bad_dst)

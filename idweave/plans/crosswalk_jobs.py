@@ -112,3 +112,26 @@ def resume_load(load: ingest.CrosswalkLoad, skip_messages: int) -> DataFrame:
 def crosswalk_load_resume(spark: SparkSession, root: str, skip_messages: int = DEFAULT_SKIP_MESSAGES, load_ts: int = DEFAULT_LOAD_TS) -> DataFrame:
     """Restart of a load part-way: only lines past the first ``skip_messages`` messages."""
     return resume_load(crosswalk_deltas(spark, root, load_ts), skip_messages)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), stated independently of the plans above
+# --------------------------------------------------------------------------
+
+READ_CROSSWALK_SQL = r"""
+WITH s AS (
+  SELECT line_id, file_name, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM crosswalk_lines
+)
+SELECT line_id, file_name, line_no, f[2] AS left_id, f[3] AS left_type, f[5] AS right_id, f[6] AS right_type, f[8] AS rank
+FROM s WHERE len(f) >= 8
+"""
+
+SCORE_CROSSWALK_SQL = rf"""
+WITH r AS ({READ_CROSSWALK_SQL}),
+t AS (SELECT line_id, regexp_replace(rank, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS rk FROM r),
+p AS (
+  SELECT line_id, (6.0::DOUBLE - try_cast(rk AS DOUBLE)) / 5.0::DOUBLE AS p FROM t
+  WHERE regexp_full_match(rk, '[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?')
+)
+SELECT line_id, p, CAST(floor(p * 255.0::DOUBLE) AS INTEGER) AS p8 FROM p WHERE p <= 1.0 AND p >= 0.75
+"""

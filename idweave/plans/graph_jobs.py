@@ -80,7 +80,8 @@ def combine_edges(spark: SparkSession, root: str) -> DataFrame:
 def merge_state(spark: SparkSession, root: str) -> DataFrame:
     """The edge table with the accepted add deltas upserted (new or strictly more probable)."""
     state = edges_table(spark, root)
-    accepted = graph.novel_edges(graph.best_per_pair(_adds(deltas_table(spark, root)).select(*EDGE_COLUMNS)), state)
+    adds = _adds(deltas_table(spark, root)).where(F.col("p8").isNotNull())
+    accepted = graph.novel_edges(graph.best_per_pair(adds.select(*EDGE_COLUMNS)), state)
     return graph.merge_state(state, accepted)
 
 
@@ -221,3 +222,106 @@ def expire_vertices(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
     kept = edges.join(expired.select("src"), "src", "left_anti")
     write_outputs(spark, "expire_vertices_state", changelog=tombstones, edges=kept)
     return expired
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), stated independently of the plans above
+# --------------------------------------------------------------------------
+
+SYMMETRIZE_SQL = """
+SELECT src AS in_src, dst AS in_dst, false AS reversed, src, dst, p8, vendor, ts, 1 AS iter FROM graph_edges
+UNION ALL
+SELECT src, dst, true, dst, src, p8, vendor, ts, 1 FROM graph_edges
+"""
+
+COMBINE_EDGES_SQL = """
+WITH a AS (SELECT * FROM graph_deltas WHERE op = 'add'),
+m AS (SELECT src, dst, max(p8) AS p8, max(ts) AS ts, count(*) AS observations FROM a GROUP BY src, dst)
+SELECT m.src, m.dst, m.p8,
+  (SELECT max(vendor) FROM a WHERE a.src = m.src AND a.dst IS NOT DISTINCT FROM m.dst AND a.p8 IS NOT DISTINCT FROM m.p8) AS vendor,
+  m.ts, m.observations
+FROM m
+"""
+
+# The accepted adds of a batch of deltas: one per pair, new or strictly better than graph_edges.
+_ACCEPTED_ADDS_SQL = """
+e AS (SELECT DISTINCT src, dst, p8, vendor, ts FROM graph_edges),
+best AS (
+  SELECT src, dst, p8, vendor, ts FROM graph_deltas
+  WHERE op = 'add' AND src <> dst AND p8 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY p8 DESC, ts ASC, vendor ASC NULLS FIRST) = 1
+),
+acc AS (
+  SELECT b.* FROM best b LEFT JOIN e ON e.src = b.src AND e.dst = b.dst
+  WHERE e.src IS NULL OR e.p8 < b.p8
+)"""
+
+MERGE_STATE_SQL = f"""
+WITH {_ACCEPTED_ADDS_SQL}
+SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM acc WHERE acc.src = e.src AND acc.dst = e.dst)
+UNION ALL
+SELECT src, dst, p8, vendor, ts FROM acc
+"""
+
+RETRACT_EDGES_SQL = """
+SELECT DISTINCT e.src, e.dst, e.p8, e.vendor, e.ts FROM graph_edges e
+WHERE NOT EXISTS (SELECT 1 FROM graph_deltas d WHERE d.op = 'retract' AND d.src = e.src AND d.dst = e.dst)
+"""
+
+EVICT_HUBS_SQL = """
+WITH a AS (
+  SELECT batch_id, src, count(DISTINCT dst) AS n FROM graph_deltas
+  WHERE op = 'add' AND iter = 1 AND src <> dst GROUP BY batch_id, src
+),
+b AS (SELECT src, min(batch_id) AS batch_id FROM a WHERE n > 99 GROUP BY src),
+e AS (SELECT DISTINCT src, dst FROM graph_edges)
+SELECT 'blocked' AS kind, src, CAST(NULL AS VARCHAR) AS dst, batch_id FROM b
+UNION ALL
+SELECT 'retract', e.src, e.dst, least(b1.batch_id, b2.batch_id)
+FROM e LEFT JOIN b b1 ON e.src = b1.src LEFT JOIN b b2 ON e.dst = b2.src
+WHERE b1.src IS NOT NULL OR b2.src IS NOT NULL
+"""
+
+HIGH_DEGREE_VERTICES_SQL = """
+SELECT src, count(*) AS degree FROM graph_edges GROUP BY src HAVING count(*) >= 30 ORDER BY degree DESC, src
+"""
+
+SPACE_PAIR_MATRIX_SQL = """
+SELECT regexp_extract(src, ':([^:]*)$', 1) AS src_space, regexp_extract(dst, ':([^:]*)$', 1) AS dst_space,
+       count(*) AS edges, avg(p8::DOUBLE) AS mean_p8, count(*) FILTER (WHERE p8 = 255) AS certain
+FROM graph_edges GROUP BY 1, 2
+"""
+
+APPLY_GRAPH_SQL = """
+WITH e AS (SELECT DISTINCT src, dst, p8 FROM graph_edges WHERE p8::DOUBLE >= 255.0 * 0.75)
+SELECT f.fact_id, e.dst, e.p8, f.site, f.event_ts, f.amount FROM visit_facts f JOIN e ON f.vertex = e.src
+"""
+
+NORMALIZE_IDS_SQL = r"""
+WITH f AS (
+  SELECT fact_id, vertex,
+         CASE WHEN contains(vertex, ':') THEN regexp_extract(vertex, ':([^:]*)$', 1) END AS space,
+         regexp_extract(vertex, '^(.*):[^:]*$', 1) AS id
+  FROM visit_facts
+), j AS (
+  SELECT f.*, s.format FROM f LEFT JOIN id_spaces s ON f.space = s.space
+), c AS (
+  SELECT *, CASE
+    WHEN format = 'uuid' AND regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN lower(id)
+    WHEN format = 'bare_uuid' AND regexp_full_match(id, '[0-9a-fA-F]{32}') THEN lower(id)
+    WHEN format = 'hex' AND regexp_full_match(id, '([0-9a-fA-F]{2})+') THEN lower(id)
+    WHEN format IN ('long', 'hashed_long', 'positive_long') AND regexp_full_match(id, '[0-9]+')
+         AND try_cast(id AS HUGEINT) <= 9223372036854775807 THEN coalesce(nullif(ltrim(id, '0'), ''), '0')
+    WHEN format = 'string' THEN id END AS canon
+  FROM j
+)
+SELECT fact_id,
+  CASE WHEN vertex IS NOT NULL AND format IS NOT NULL AND canon IS NOT NULL THEN canon || ':' || space END AS vertex,
+  CASE WHEN vertex IS NULL THEN 'null_input' WHEN format IS NULL THEN 'unknown_space' WHEN canon IS NULL THEN 'bad_format' END AS reason
+FROM c
+"""
+
+EXPIRE_VERTICES_SQL = """
+SELECT src, max(ts) AS last_ts, 'expired' AS reason FROM graph_edges GROUP BY src
+HAVING 1775001600000 - max(ts) > 2592000000
+"""

@@ -41,3 +41,42 @@ def mutation_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: deltas in, and puts, edge deletes and vertex deletes out."""
     deltas = deltas_table(spark, root)
     return sink.mutation_stats(deltas, sink.plan_mutations(sink.compact_deltas(deltas)))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), stated independently of the plans above
+# --------------------------------------------------------------------------
+
+COMPACT_DELTAS_SQL = """
+WITH dr AS (SELECT batch_id, src, max(seq) AS s FROM graph_deltas WHERE op = 'drop_vertex' GROUP BY batch_id, src),
+live AS (
+  SELECT d.*, dr.s FROM graph_deltas d LEFT JOIN dr ON d.batch_id = dr.batch_id AND d.src = dr.src
+  WHERE dr.s IS NULL OR d.seq >= dr.s
+)
+SELECT batch_id, src, dst, op, p8, vendor, ts, seq FROM live WHERE op IN ('add', 'retract')
+QUALIFY row_number() OVER (PARTITION BY batch_id, src, dst ORDER BY seq DESC) = 1
+UNION ALL
+SELECT batch_id, src, CAST(NULL AS VARCHAR), op, p8, vendor, ts, seq FROM live WHERE op = 'drop_vertex' AND seq = s
+"""
+
+PLAN_MUTATIONS_SQL = f"""
+WITH c AS ({COMPACT_DELTAS_SQL}),
+k AS (SELECT *, CASE WHEN op = 'drop_vertex' THEN 'delete_vertex'
+                     WHEN op = 'retract' OR (op = 'add' AND p8 = 0) THEN 'delete_edge'
+                     ELSE 'put' END AS m FROM c)
+SELECT batch_id, seq, m AS op, src, CASE WHEN m <> 'delete_vertex' THEN dst END AS dst,
+  CASE WHEN m = 'put' THEN p8 END AS p8, CASE WHEN m = 'put' THEN vendor END AS vendor,
+  CASE WHEN m = 'put' THEN ts END AS ts
+FROM k
+"""
+
+MUTATION_STATS_SQL = f"""
+WITH m AS ({PLAN_MUTATIONS_SQL}),
+i AS (SELECT batch_id, count(*) AS deltas FROM graph_deltas GROUP BY batch_id),
+o AS (SELECT batch_id, count(*) FILTER (WHERE op = 'put') AS puts,
+             count(*) FILTER (WHERE op = 'delete_edge') AS edge_deletes,
+             count(*) FILTER (WHERE op = 'delete_vertex') AS vertex_deletes FROM m GROUP BY batch_id)
+SELECT i.batch_id, i.deltas, coalesce(o.puts, 0) AS puts, coalesce(o.edge_deletes, 0) AS edge_deletes,
+       coalesce(o.vertex_deletes, 0) AS vertex_deletes
+FROM i LEFT JOIN o ON i.batch_id = o.batch_id
+"""

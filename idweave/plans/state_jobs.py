@@ -159,3 +159,80 @@ def preview_update(spark: SparkSession, root: str) -> DataFrame:
     """Dry run of one round for all deltas as one batch against the restored state."""
     rs = restored(spark, root)
     return propagate.preview_round(rs.edges, rs.blocked, deltas_table(spark, root)).report()
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), stated independently of the plans above
+# --------------------------------------------------------------------------
+
+# Latest changelog record per vertex, with its validity.
+_LATEST_SQL = """
+last AS (SELECT src, max(seq) AS s FROM state_log GROUP BY src),
+latest AS (
+  SELECT l.*, coalesce(list_bool_or(list_transform(l.edges, lambda e:
+      e.p8 IS NULL OR e.p8 < 1 OR e.p8 > 255 OR e.dst IS NULL OR e.dst = '' OR e.dst = l.src)), false) AS invalid
+  FROM state_log l JOIN last ON l.src = last.src AND l.seq = last.s
+),
+restored AS (
+  SELECT src, e.dst AS dst, e.p8 AS p8, e.vendor AS vendor, e.ts AS ts
+  FROM (SELECT src, unnest(edges) AS e FROM latest WHERE NOT invalid AND edges IS NOT NULL)
+),
+blocked AS (SELECT src FROM latest WHERE NOT invalid AND edges IS NULL AND reason = 'hub')"""
+
+RESTORE_STATE_SQL = f"WITH {_LATEST_SQL} SELECT * FROM restored"
+
+AUDIT_STATE_SQL = f"""
+WITH {_LATEST_SQL},
+live AS (SELECT DISTINCT src FROM latest WHERE NOT invalid AND edges IS NOT NULL)
+SELECT (SELECT count(*) FROM live) AS vertices,
+  (SELECT count(*) FROM live WHERE NOT contains(src, ':')
+      OR regexp_extract(src, ':([^:]*)$', 1) NOT IN (SELECT space FROM id_spaces)) AS unknown_space,
+  (SELECT count(DISTINCT src) FROM blocked) AS blocked
+"""
+
+VENDOR_CONTRIBUTION_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT r.vendor, v.vendor_name, count(*) AS edges,
+  count(*) FILTER (WHERE rv.src IS NULL OR rv.p8 <> r.p8) AS asymmetric
+FROM restored r
+LEFT JOIN restored rv ON rv.src = r.dst AND rv.dst = r.src
+LEFT JOIN vendor_codes v ON v.vendor = r.vendor
+GROUP BY r.vendor, v.vendor_name
+"""
+
+DIFF_GRAPH_SQL = f"""
+WITH {_LATEST_SQL},
+b AS (SELECT DISTINCT src, dst, p8, vendor, ts FROM graph_edges)
+SELECT coalesce(a.src, b.src) AS src, coalesce(a.dst, b.dst) AS dst,
+  CASE WHEN a.src IS NULL THEN 'delete_edge' ELSE 'put' END AS op, a.p8, a.vendor, a.ts
+FROM b FULL OUTER JOIN restored a ON a.src = b.src AND a.dst = b.dst
+WHERE a.src IS NULL OR b.src IS NULL
+   OR a.p8 IS DISTINCT FROM b.p8 OR a.vendor IS DISTINCT FROM b.vendor OR a.ts IS DISTINCT FROM b.ts
+"""
+
+DROP_BLOCKED_VERTICES_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT seq FROM graph_deltas d
+WHERE d.src NOT IN (SELECT src FROM blocked) AND (d.dst IS NULL OR d.dst NOT IN (SELECT src FROM blocked))
+"""
+
+NOVEL_EDGES_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT seq FROM graph_deltas d
+WHERE d.op = 'add' AND d.src <> d.dst
+  AND NOT EXISTS (SELECT 1 FROM restored r WHERE r.src = d.src AND r.dst = d.dst AND r.p8 >= d.p8)
+"""
+
+EXCHANGE_NEIGHBORS_SQL = f"""
+WITH {_LATEST_SQL},
+n AS (SELECT * FROM graph_deltas WHERE op = 'add' AND src <> dst),
+c AS (
+  SELECT n.dst AS x, r.dst AS y,
+         CAST(floor((n.p8::DOUBLE / 255.0::DOUBLE) * (r.p8::DOUBLE / 255.0::DOUBLE) * 255.0::DOUBLE) AS INTEGER) AS p8,
+         greatest(n.ts, r.ts) AS ts, n.vendor AS vendor
+  FROM n JOIN restored r ON n.src = r.src AND n.dst <> r.dst
+),
+cc AS (SELECT y AS src, x AS dst, p8, ts, vendor FROM c UNION ALL SELECT x, y, p8, ts, vendor FROM c)
+SELECT src, dst, p8, vendor, ts FROM cc WHERE p8::DOUBLE >= 255.0 * 0.75
+QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY p8 DESC, ts ASC, vendor ASC NULLS FIRST) = 1
+"""

@@ -261,3 +261,116 @@ def late_sync_lag(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_ids_per_space(spark: SparkSession, root: str) -> DataFrame:
     """Per id space: an estimate of distinct partner ids and the exact row count."""
     return reports.approx_distinct_ids_per_space(read_syncs(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the funnel, stated independently of the plans above
+# --------------------------------------------------------------------------
+
+# Every sync_log row with its parsed fields and funnel stage.
+SYNC_STAGES_SQL = r"""
+WITH checked AS (
+  SELECT seq, arrival_ts, value, try(json(value)) AS j0 FROM sync_log
+), parsed AS (
+  SELECT seq, arrival_ts, value, coalesce(json_type(j0) = 'OBJECT', false) AS ok,
+         CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j
+  FROM checked
+), fields AS (
+  SELECT seq, arrival_ts, value, ok,
+    j ->> '$.msg_type' AS msg_type,
+    CASE WHEN json_type(j, '$.cookied') = 'BOOLEAN' THEN (j -> '$.cookied')::BOOLEAN END AS cookied,
+    CASE WHEN json_type(j, '$.opt_out') = 'BOOLEAN' THEN (j -> '$.opt_out')::BOOLEAN END AS opt_out,
+    j ->> '$.user_uid' AS user_uid,
+    j ->> '$.partner_user_id' AS partner_user_id,
+    j ->> '$.id_space' AS id_space,
+    j ->> '$.user_agent' AS user_agent,
+    j ->> '$.client_ip' AS client_ip,
+    CASE WHEN json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT') THEN try_cast(j ->> '$.ts' AS BIGINT) END AS ts
+  FROM parsed
+), lists AS (
+  SELECT list_name, value,
+         regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed,
+         lower(regexp_extract(value, '([^:]*)$', 1)) AS tail
+  FROM blocklist_entries
+), flagged AS (
+  SELECT f.*,
+    regexp_full_match(coalesce(user_uid, ''), '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') AS uid_ok,
+    (regexp_full_match(coalesce(user_uid, ''), '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+       AND lower(user_uid) IN (SELECT tail FROM lists WHERE list_name = 'user_id'))
+    OR partner_user_id IN (SELECT value FROM lists WHERE list_name = 'partner_id') AS blocked_id,
+    regexp_replace(user_agent, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') IN (SELECT trimmed FROM lists WHERE list_name = 'user_agent')
+    OR regexp_replace(client_ip, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') IN (SELECT trimmed FROM lists WHERE list_name = 'ip') AS blocked_traffic,
+    CASE WHEN id_space = 'a' THEN regexp_full_match(coalesce(partner_user_id, ''), '[0-9]+')
+              AND try_cast(partner_user_id AS HUGEINT) <= 9223372036854775807
+         ELSE true END AS partner_ok,
+    CASE WHEN id_space = 'a' THEN coalesce(nullif(ltrim(partner_user_id, '0'), ''), '0') ELSE partner_user_id END AS partner_canon
+  FROM fields f
+)
+SELECT *,
+  CASE WHEN NOT ok THEN 'bad_json'
+       WHEN msg_type IS DISTINCT FROM 'user_import' THEN 'other_type'
+       WHEN NOT (coalesce(cookied, false) AND coalesce(NOT opt_out, false) AND user_uid IS NOT NULL AND partner_user_id IS NOT NULL) THEN 'no_consent'
+       WHEN id_space IS NULL OR id_space NOT IN ('a', 'r', 'd') THEN 'other_space'
+       WHEN coalesce(blocked_id, false) OR coalesce(blocked_traffic, false) THEN 'blocked'
+       WHEN NOT uid_ok OR NOT coalesce(partner_ok, false) OR ts IS NULL THEN 'rejected'
+       ELSE 'accepted' END AS stage,
+  CASE WHEN NOT ok THEN 'bad_json' WHEN NOT uid_ok THEN 'bad_user_id'
+       WHEN NOT coalesce(partner_ok, false) THEN 'bad_partner_id' WHEN ts IS NULL THEN 'missing_ts' END AS why
+FROM flagged
+"""
+
+SYNC_FUNNEL_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL})
+SELECT count(*) AS raw,
+  count(*) FILTER (WHERE stage NOT IN ('bad_json', 'other_type')) AS user_imports,
+  count(*) FILTER (WHERE stage IN ('other_space', 'blocked', 'rejected', 'accepted')) AS consented,
+  count(*) FILTER (WHERE stage IN ('blocked', 'rejected', 'accepted')) AS allowed_space,
+  count(*) FILTER (WHERE stage IN ('rejected', 'accepted')) AS not_blocked,
+  count(*) FILTER (WHERE stage = 'rejected') AS errors,
+  2 * count(*) FILTER (WHERE stage = 'accepted') AS produced
+FROM s
+"""
+
+SYNC_REJECTS_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL})
+SELECT seq, value, why AS reason FROM s WHERE stage IN ('bad_json', 'rejected')
+"""
+
+SYNC_INGEST_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL}),
+a AS (SELECT seq, lower(user_uid) || ':fpc' AS u, partner_canon || ':' || id_space AS p, ts FROM s WHERE stage = 'accepted')
+SELECT seq, 'add' AS op, u AS src, p AS dst, 255 AS p8, 250 AS vendor, ts, 1 AS iter FROM a
+UNION ALL
+SELECT seq, 'add', p, u, 255, 250, ts, 1 FROM a
+"""
+
+FILTER_CONSENT_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL})
+SELECT seq FROM s WHERE stage IN ('other_space', 'blocked', 'rejected', 'accepted')
+"""
+
+FILTER_ID_SPACES_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL})
+SELECT seq, id_space FROM s WHERE stage IN ('blocked', 'rejected', 'accepted')
+"""
+
+EXCLUDE_BLOCKED_IDS_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL})
+SELECT seq FROM s WHERE stage IN ('blocked', 'rejected', 'accepted') AND NOT coalesce(blocked_id, false)
+"""
+
+EXCLUDE_BLOCKED_TRAFFIC_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL})
+SELECT seq FROM s WHERE stage IN ('rejected', 'accepted')
+"""
+
+READ_SYNCS_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL})
+SELECT seq, arrival_ts, cookied, opt_out, user_uid, partner_user_id, id_space, user_agent, client_ip, ts
+FROM s WHERE stage NOT IN ('bad_json', 'other_type')
+"""
+
+REDELIVERED_SYNCS_SQL = """
+SELECT min(seq) AS first_seq, count(*) AS copies, max(arrival_ts) AS last_arrival
+FROM sync_log GROUP BY value HAVING count(*) > 1
+"""

@@ -135,3 +135,85 @@ p AS (
 )
 SELECT line_id, p, CAST(floor(p * 255.0::DOUBLE) AS INTEGER) AS p8 FROM p WHERE p <= 1.0 AND p >= 0.75
 """
+
+_UUID_RE = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+
+
+def _canon_sql(id_col: str, fmt_col: str) -> str:
+    return f"""CASE
+    WHEN {fmt_col} = 'uuid' AND regexp_full_match({id_col}, '{_UUID_RE}') THEN lower({id_col})
+    WHEN {fmt_col} = 'bare_uuid' AND regexp_full_match({id_col}, '[0-9a-fA-F]{{32}}') THEN lower({id_col})
+    WHEN {fmt_col} = 'hex' AND regexp_full_match({id_col}, '([0-9a-fA-F]{{2}})+') THEN lower({id_col})
+    WHEN {fmt_col} IN ('long', 'hashed_long', 'positive_long') AND regexp_full_match({id_col}, '[0-9]+')
+         AND try_cast({id_col} AS HUGEINT) <= 9223372036854775807 THEN coalesce(nullif(ltrim({id_col}, '0'), ''), '0')
+    WHEN {fmt_col} = 'string' THEN {id_col} END"""
+
+
+# Every crosswalk line with its score, typed vertices and outcome, at threshold 0.75 and any mobile space.
+CROSSWALK_OUTCOMES_SQL = rf"""
+WITH s AS (
+  SELECT line_id, file_name, line_no, line, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM crosswalk_lines
+), fields AS (
+  SELECT line_id, file_name, line_no, len(f) < 8 AS short,
+         CASE WHEN len(f) >= 8 THEN f[2] END AS left_id, CASE WHEN len(f) >= 8 THEN f[3] END AS left_type,
+         CASE WHEN len(f) >= 8 THEN f[5] END AS right_id, CASE WHEN len(f) >= 8 THEN f[6] END AS right_type,
+         CASE WHEN len(f) >= 8 THEN regexp_replace(f[8], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') END AS rk
+  FROM s
+), scored AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(rk, '[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?')
+         THEN (6.0::DOUBLE - try_cast(rk AS DOUBLE)) / 5.0::DOUBLE END AS p,
+    CASE left_type WHEN '0' THEN 'a' WHEN '1' THEN 'idfa' WHEN '9' THEN 'aaid' WHEN '14' THEN 'waid' END AS ls,
+    CASE right_type WHEN '0' THEN 'a' WHEN '1' THEN 'idfa' WHEN '9' THEN 'aaid' WHEN '14' THEN 'waid' END AS rs
+  FROM fields
+), typed AS (
+  SELECT sc.*, {_canon_sql('left_id', 'lf.format')} || ':' || ls AS lv, {_canon_sql('right_id', 'rf.format')} || ':' || rs AS rv
+  FROM scored sc LEFT JOIN id_spaces lf ON lf.space = sc.ls LEFT JOIN id_spaces rf ON rf.space = sc.rs
+)
+SELECT *,
+  CASE WHEN short THEN 'short_line' WHEN p IS NULL THEN 'bad_rank' WHEN p > 1.0 THEN 'rank_above_one'
+       WHEN ls IS NOT NULL AND lv IS NULL THEN 'bad_left_id' WHEN rs IS NOT NULL AND rv IS NULL THEN 'bad_right_id'
+       WHEN p < 0.75 THEN 'below_threshold' WHEN ls IS NULL OR rs IS NULL THEN 'unmapped_type'
+       WHEN lv = rv THEN 'same_vertex' END AS reason
+FROM typed
+"""
+
+CROSSWALK_LOAD_REPORT_SQL = f"""
+WITH o AS ({CROSSWALK_OUTCOMES_SQL}),
+k AS (SELECT CASE WHEN reason IS NULL THEN 'accepted'
+                  WHEN reason IN ('short_line', 'bad_rank', 'rank_above_one', 'bad_left_id', 'bad_right_id') THEN 'invalid'
+                  ELSE 'ignored' END AS outcome FROM o)
+SELECT outcome, count(*) AS lines, CASE WHEN outcome = 'accepted' THEN 2 * count(*) ELSE 0 END AS messages
+FROM k GROUP BY outcome
+"""
+
+TYPE_CROSSWALK_IDS_SQL = f"""
+WITH o AS ({CROSSWALK_OUTCOMES_SQL})
+SELECT line_id, lv AS src, rv AS dst FROM o WHERE NOT short AND lv IS NOT NULL AND rv IS NOT NULL AND lv <> rv
+"""
+
+MAKE_EDGES_SQL = f"""
+WITH o AS ({CROSSWALK_OUTCOMES_SQL})
+SELECT line_id, lv AS src, rv AS dst, CAST(floor(p * 255.0::DOUBLE) AS INTEGER) AS p8,
+       (SELECT min(vendor) FROM vendor_codes WHERE vendor_name = 'CW') AS vendor, {DEFAULT_LOAD_TS}::BIGINT AS ts
+FROM o WHERE NOT short AND lv IS NOT NULL AND rv IS NOT NULL AND lv <> rv AND p <= 1.0 AND p >= 0.75
+"""
+
+CROSSWALK_LOAD_SQL = f"""
+WITH o AS ({CROSSWALK_OUTCOMES_SQL}),
+a AS (SELECT line_id, lv, rv, CAST(floor(p * 255.0::DOUBLE) AS INTEGER) AS p8 FROM o WHERE reason IS NULL)
+SELECT line_id, 'add' AS op, lv AS src, rv AS dst, p8, 129 AS vendor, {DEFAULT_LOAD_TS}::BIGINT AS ts, 1 AS iter FROM a
+UNION ALL
+SELECT line_id, 'add', rv, lv, p8, 129, {DEFAULT_LOAD_TS}::BIGINT, 1 FROM a
+"""
+
+CROSSWALK_LOAD_RESUME_SQL = f"""
+WITH o AS ({CROSSWALK_OUTCOMES_SQL}),
+a AS (SELECT line_id, lv, rv, CAST(floor(p * 255.0::DOUBLE) AS INTEGER) AS p8,
+             row_number() OVER (ORDER BY file_name, line_no, line_id) AS accepted_no
+      FROM o WHERE reason IS NULL),
+k AS (SELECT * FROM a WHERE 2 * accepted_no > {DEFAULT_SKIP_MESSAGES})
+SELECT line_id, accepted_no, 'add' AS op, lv AS src, rv AS dst, p8, 129 AS vendor, {DEFAULT_LOAD_TS}::BIGINT AS ts, 1 AS iter FROM k
+UNION ALL
+SELECT line_id, accepted_no, 'add', rv, lv, p8, 129, {DEFAULT_LOAD_TS}::BIGINT, 1 FROM k
+"""

@@ -325,3 +325,9 @@ EXPIRE_VERTICES_SQL = """
 SELECT src, max(ts) AS last_ts, 'expired' AS reason FROM graph_edges GROUP BY src
 HAVING 1775001600000 - max(ts) > 2592000000
 """
+
+TO_ADJACENCY_SQL = """
+SELECT src, list(struct_pack(dst := dst, p8 := p8, vendor := vendor, ts := ts) ORDER BY dst, p8, vendor, ts) AS edges,
+       CAST(count(*) AS INTEGER) AS degree
+FROM graph_edges GROUP BY src
+"""

@@ -80,3 +80,22 @@ SELECT i.batch_id, i.deltas, coalesce(o.puts, 0) AS puts, coalesce(o.edge_delete
        coalesce(o.vertex_deletes, 0) AS vertex_deletes
 FROM i LEFT JOIN o ON i.batch_id = o.batch_id
 """
+
+# The table after every batch: a pair keeps its last put at or after the last delete that
+# reached it (a put applies after a delete of the same batch), else its original row when
+# nothing deleted it.
+APPLY_MUTATIONS_SQL = f"""
+WITH m AS ({PLAN_MUTATIONS_SQL}),
+base AS (SELECT DISTINCT src, dst, p8, vendor, ts, -1 AS b FROM graph_edges),
+puts AS (SELECT src, dst, p8, vendor, ts, batch_id AS b FROM m WHERE op = 'put'),
+vdel AS (SELECT src, max(batch_id) AS vb FROM m WHERE op = 'delete_vertex' GROUP BY src),
+edel AS (SELECT src, dst, max(batch_id) AS eb FROM m WHERE op = 'delete_edge' GROUP BY src, dst),
+c AS (
+  SELECT x.*, greatest(coalesce(vdel.vb, -1), coalesce(edel.eb, -1)) AS last_del
+  FROM (SELECT * FROM base UNION ALL SELECT * FROM puts) x
+  LEFT JOIN vdel ON vdel.src = x.src LEFT JOIN edel ON edel.src = x.src AND edel.dst = x.dst
+)
+SELECT src, dst, p8, vendor, ts FROM c
+WHERE (b = -1 AND last_del = -1) OR (b >= 0 AND b >= last_del)
+QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY b DESC) = 1
+"""

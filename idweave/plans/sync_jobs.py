@@ -374,3 +374,23 @@ REDELIVERED_SYNCS_SQL = """
 SELECT min(seq) AS first_seq, count(*) AS copies, max(arrival_ts) AS last_arrival
 FROM sync_log GROUP BY value HAVING count(*) > 1
 """
+
+LATE_SYNC_LAG_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL}),
+r AS (SELECT CAST(arrival_ts AS DATE) AS arrival_date, epoch_ms(arrival_ts) - ts AS lag
+      FROM s WHERE stage NOT IN ('bad_json', 'other_type') AND ts IS NOT NULL)
+SELECT arrival_date, count(*) AS messages, count(*) FILTER (WHERE lag > 3600000) AS late,
+       max(lag) AS max_lag_ms, count(*) FILTER (WHERE lag < 0) AS negative
+FROM r GROUP BY arrival_date
+"""
+
+BLOCK_HUB_CANDIDATES_SQL = f"""
+WITH d AS ({SYNC_INGEST_SQL}),
+g AS (SELECT src AS vertex, count(DISTINCT dst) AS degree, count(*) AS messages FROM d GROUP BY src)
+SELECT vertex, degree, messages FROM g
+WHERE degree >= 30
+  AND lower(regexp_extract(vertex, '^(.*):[^:]*$', 1)) NOT IN
+      (SELECT lower(regexp_extract(value, '([^:]*)$', 1)) FROM blocklist_entries WHERE list_name = 'user_id')
+  AND regexp_extract(vertex, '^(.*):[^:]*$', 1) NOT IN (SELECT value FROM blocklist_entries WHERE list_name = 'partner_id')
+ORDER BY degree DESC, vertex
+"""

@@ -17,6 +17,15 @@ CASES = [
     ("sync_ingest", sync_jobs.sync_ingest, sync_jobs.SYNC_INGEST_SQL),
     ("redelivered_syncs", sync_jobs.redelivered_syncs, sync_jobs.REDELIVERED_SYNCS_SQL),
     ("read_crosswalk", crosswalk_jobs.read_crosswalk, crosswalk_jobs.READ_CROSSWALK_SQL),
+    ("type_crosswalk_ids", crosswalk_jobs.type_crosswalk_ids, crosswalk_jobs.TYPE_CROSSWALK_IDS_SQL),
+    ("make_edges", crosswalk_jobs.make_edges, crosswalk_jobs.MAKE_EDGES_SQL),
+    ("crosswalk_load", crosswalk_jobs.crosswalk_load, crosswalk_jobs.CROSSWALK_LOAD_SQL),
+    ("crosswalk_load_report", crosswalk_jobs.crosswalk_load_report, crosswalk_jobs.CROSSWALK_LOAD_REPORT_SQL),
+    ("crosswalk_load_resume", crosswalk_jobs.crosswalk_load_resume, crosswalk_jobs.CROSSWALK_LOAD_RESUME_SQL),
+    ("late_sync_lag", sync_jobs.late_sync_lag, sync_jobs.LATE_SYNC_LAG_SQL),
+    ("block_hub_candidates", sync_jobs.block_hub_candidates, sync_jobs.BLOCK_HUB_CANDIDATES_SQL),
+    ("to_adjacency", graph_jobs.to_adjacency, graph_jobs.TO_ADJACENCY_SQL),
+    ("apply_mutations", sink_jobs.apply_mutations, sink_jobs.APPLY_MUTATIONS_SQL),
     ("score_crosswalk", crosswalk_jobs.score_crosswalk, crosswalk_jobs.SCORE_CROSSWALK_SQL),
     ("normalize_ids", graph_jobs.normalize_ids, graph_jobs.NORMALIZE_IDS_SQL),
     ("symmetrize", graph_jobs.symmetrize, graph_jobs.SYMMETRIZE_SQL),
@@ -46,5 +55,5 @@ CASES = [
 def test_job_matches_reference_sql(spark, duck_for, data, name, job, sql):
     got = spark_rows(job(spark, root_of(data)))
     want = duck_rows(duck_for(data), sql)
-    assert sum(want.values()) > 0 or name in ("evict_hubs", "high_degree_vertices")
+    assert sum(want.values()) > 0 or name in ("evict_hubs", "high_degree_vertices", "block_hub_candidates")
     assert_same(got, want)

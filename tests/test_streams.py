@@ -51,3 +51,38 @@ def test_serving_sink_in_batches_equals_one_pass(spark):
     sink.run(log, base)
     want = apply_mutations(base, plan_mutations(compact_deltas(deltas)))
     assert_same(spark_rows(sink.table(base).select(*EDGE_COLUMNS)), spark_rows(want))
+
+
+def test_graph_stream_restarts_and_replays(spark):
+    import random
+
+    from idweave.sources.changelog import CHANGELOG_SCHEMA
+    from idweave.streaming.graph_stream import GraphStream
+    from test_brute_force import propagate_py
+
+    rnd = random.Random(11)
+    batches, rows = [], []
+    for b in range(3):
+        batch = []
+        for _ in range(5):
+            a, c = rnd.sample(range(8), 2)
+            p8, v, ts = rnd.choice([255, 240, 220]), rnd.choice([129, 250]), rnd.randint(1, 40)
+            batch += [("add", f"{a}:d", f"{c}:d", p8, v, ts, 1), ("add", f"{c}:d", f"{a}:d", p8, v, ts, 1)]
+        batches.append(batch)
+        rows += [(1000 + len(rows) + i, b) + r for i, r in enumerate(batch)]
+    deltas = spark.createDataFrame(
+        rows, "seq bigint, batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int"
+    ).select(*delta_log.LOG_COLUMNS)
+    log = work_path(spark, "graph-log-test")
+    initial = spark.createDataFrame([], CHANGELOG_SCHEMA)
+    stream = GraphStream(spark, work_path(spark, "graph-stream-test"))
+    delta_log.write_batches(deltas.where("batch_id < 2"), log)
+    stream.run(log, initial)
+    delta_log.write_batches(deltas.where("batch_id = 2"), log)
+    stream.run(log, initial)
+    want = propagate_py(batches)
+    got = {(r.src, r.dst): (r.p8, r.vendor, r.ts) for r in stream.state(initial).collect()}
+    assert got == want
+    delta_log.write_batches(deltas.where("batch_id = 1"), log)  # a retried batch lands again
+    stream.run(log, initial)
+    assert {(r.src, r.dst): (r.p8, r.vendor, r.ts) for r in stream.state(initial).collect()} == want

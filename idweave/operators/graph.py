@@ -186,10 +186,15 @@ def exchange_neighbors(new: DataFrame, state: DataFrame, min_probability: float
 
 
 def _closure_rounds(direct: DataFrame, min_probability: float, max_rounds: int | None, raise_on_limit: bool) -> DataFrame:
-    """Semi-naive evaluation: only pairs improved in the last round are joined again."""
-    state = cut_lineage(direct.withColumn("iter", F.lit(1)))
-    frontier = state
-    n = frontier.count()
+    """Semi-naive evaluation: only pairs improved in the last round are joined again.
+
+    Each round writes its improved pairs once; their count, observed during
+    that write, bounds the broadcast of the next frontier and ends the loop.
+    """
+    from idweave.session import materialize
+
+    state, c = materialize(direct.withColumn("iter", F.lit(1)))
+    frontier, n = state, c["rows"]
     rnd = 1
     while n > 0:
         if max_rounds is not None and rnd > max_rounds:
@@ -204,8 +209,8 @@ def _closure_rounds(direct: DataFrame, min_probability: float, max_rounds: int |
             .where(F.col("_old").isNull() | (F.col("p8") > F.col("_old")))
             .select("src", "dst", "p8", F.lit(None).cast("int").alias("vendor"), F.lit(None).cast("bigint").alias("ts"), F.lit(rnd + 1).alias("iter"))
         )
-        frontier = cut_lineage(improved)
-        n = frontier.count()
+        frontier, c = materialize(improved)
+        n = c["rows"]
         if n:
             state = cut_lineage(state.join(frontier.select("src", "dst"), ["src", "dst"], "left_anti").unionByName(frontier))
         rnd += 1
@@ -247,38 +252,38 @@ def _sym(e: DataFrame) -> DataFrame:
     return e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every smaller neighbour of ``u`` to the largest vertex of ``u``'s neighbourhood."""
-    m = e.groupBy("u").agg(F.max("v").alias("m")).select("u", F.greatest("u", "m").alias("m"))
-    out = e.where(F.col("v") < F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _sym(out.where(F.col("u") != F.col("v")))
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link ``u`` and its larger neighbours to the largest of them."""
-    up = e.where(F.col("v") > F.col("u"))
-    m = up.groupBy("u").agg(F.max("v").alias("m"))
-    star = up.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return _sym(star.unionByName(own).where(F.col("u") != F.col("v")))
-
-
 def connected_roots(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(vertex, root)`` for undirected ``links(u, v)``: the root is the largest
-    label in the component.  Alternates large-star and small-star steps until
-    the edge set is a star around each root; O(log n) rounds, each a few
-    shuffles, with no group ever collected into one task."""
+    label in the component.
+
+    Max-label propagation with pointer jumping: each round every vertex takes
+    the largest label among itself and its neighbours, then the label of that
+    label (a jump along the parent chain), so long paths shrink geometrically.
+    A round is one job: the neighbour maximum is a partial aggregation (hot
+    vertices combine map-side), and the number of changed labels is observed
+    while the round is written, so convergence costs no extra pass.
+    """
+    from idweave.session import materialize
+
     e = cut_lineage(_sym(links.where(F.col("u") != F.col("v"))))
-    for rnd in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RoundLimitExceeded(f"components did not converge in {max_rounds} rounds")
-    roots = e.groupBy("u").agg(F.max("v").alias("m")).select(F.col("u").alias("vertex"), F.greatest("u", "m").alias("root"))
-    return roots
+    labels = e.select(F.col("u").alias("vertex")).distinct().withColumn("root", F.col("vertex"))
+    labels, _ = materialize(labels)
+    for _ in range(max_rounds):
+        cur = labels.select(F.col("vertex").alias("u"), F.col("root").alias("r"))
+        nb = e.join(cur, "u").groupBy("v").agg(F.max("r").alias("m"))
+        step = labels.join(nb.withColumnRenamed("v", "vertex"), "vertex", "left").select(
+            "vertex", F.col("root").alias("old"), F.greatest("root", F.coalesce("m", "root")).alias("m")
+        )
+        a, b = step.alias("a"), step.select(F.col("vertex").alias("_bv"), F.col("m").alias("_bm"))
+        jumped = a.join(b, F.col("a.m") == F.col("_bv"), "left").select(
+            F.col("a.vertex").alias("vertex"), F.col("a.old").alias("old"),
+            F.greatest(F.col("a.m"), F.coalesce(F.col("_bm"), F.col("a.m"))).alias("root"),
+        )
+        nxt, c = materialize(jumped, changed=F.count_if(F.col("root") != F.col("old")))
+        labels = nxt.select("vertex", "root")
+        if c["changed"] == 0:
+            return labels
+    raise RoundLimitExceeded(f"components did not converge in {max_rounds} rounds")
 
 
 def label_components(edges: DataFrame, keyed_vertices: DataFrame, min_p8: int = 255) -> DataFrame:

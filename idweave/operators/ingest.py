@@ -194,8 +194,8 @@ def syncs_to_deltas(
 FUNNEL_COLUMNS = ["raw", "user_imports", "consented", "allowed_space", "not_blocked", "errors", "produced"]
 
 
-def funnel_counts(annotated: DataFrame) -> DataFrame:
-    """One row of funnel counts; each stage is a subset of the one before."""
+def funnel_counts(annotated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Funnel counts (one row, or one per ``by`` group); each stage is a subset of the one before."""
     s = F.col("stage")
     past = {
         "user_imports": ~s.isin("bad_json", "other_type"),
@@ -204,12 +204,12 @@ def funnel_counts(annotated: DataFrame) -> DataFrame:
         "not_blocked": s.isin("rejected", "accepted"),
         "errors": s == "rejected",
     }
-    out = annotated.agg(
+    out = annotated.groupBy(*by).agg(
         F.count(F.lit(1)).alias("raw"),
         *[F.count_if(c).alias(n) for n, c in past.items()],
         (F.count_if(s == "accepted") * 2).alias("produced"),
     )
-    return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in FUNNEL_COLUMNS])
+    return out.select(*by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in FUNNEL_COLUMNS])
 
 
 def sync_funnel(log: DataFrame, lists: Blocklists, registry: DataFrame, **kw) -> DataFrame:

@@ -83,6 +83,12 @@ def sync_funnel(spark: SparkSession, root: str) -> DataFrame:
     return ingest.funnel_counts(_annotated(spark, root))
 
 
+def sync_funnel_by_space(spark: SparkSession, root: str) -> DataFrame:
+    """The funnel counts per partner id space (as found in the message), to see which
+    partner integrations lose links at which stage.  Rows without a space have a null space."""
+    return ingest.funnel_counts(_annotated(spark, root), by=("id_space",))
+
+
 def sync_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Unparsable rows, and rows that pass every filter but cannot become an edge, with the reason."""
     return ingest.syncs_to_deltas(_log(spark, root), tables.blocklists(spark, root), tables.registry(spark, root)).rejects
@@ -235,10 +241,10 @@ def identity_clusters(spark: SparkSession, root: str, max_edges: int = CLUSTER_M
     h = hubs.select(F.col("vertex").alias("_h"))
     kept = edges.join(h, edges["src"] == h["_h"], "left_anti")
     kept = kept.join(h, kept["dst"] == h["_h"], "left_anti")
-    closed = closure(kept, 0.75)
-    closed.write.parquet(f"{out}/closed_edges")
-    closed = spark.read.parquet(f"{out}/closed_edges")
-    labels = cluster_labels(closed, tables.registry(spark, root), min_p8=255)
+    closure(kept, 0.75).write.parquet(f"{out}/closed_edges")
+    # Closing certain edges adds pairs inside components only, so the direct
+    # edges give the same components with far fewer rows.
+    labels = cluster_labels(kept, tables.registry(spark, root), min_p8=255)
     labels.write.parquet(f"{out}/labels")
     return spark.read.parquet(f"{out}/labels")
 
@@ -394,3 +400,15 @@ WHERE degree >= 30
   AND regexp_extract(vertex, '^(.*):[^:]*$', 1) NOT IN (SELECT value FROM blocklist_entries WHERE list_name = 'partner_id')
 ORDER BY degree DESC, vertex
 """
+
+SYNC_FUNNEL_BY_SPACE_SQL = f"""
+WITH s AS ({SYNC_STAGES_SQL})
+SELECT id_space, count(*) AS raw,
+  count(*) FILTER (WHERE stage NOT IN ('bad_json', 'other_type')) AS user_imports,
+  count(*) FILTER (WHERE stage IN ('other_space', 'blocked', 'rejected', 'accepted')) AS consented,
+  count(*) FILTER (WHERE stage IN ('blocked', 'rejected', 'accepted')) AS allowed_space,
+  count(*) FILTER (WHERE stage IN ('rejected', 'accepted')) AS not_blocked,
+  count(*) FILTER (WHERE stage = 'rejected') AS errors,
+  2 * count(*) FILTER (WHERE stage = 'accepted') AS produced
+FROM s GROUP BY id_space
+"""

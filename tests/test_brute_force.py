@@ -146,3 +146,21 @@ def test_binary_export_import_round_trip(spark):
     )
     want = sorted(tuple(r) for r in want_df.select("src", "dst", "p8", "vendor", "ts").collect())
     assert len(got) > 0 and got == want
+
+
+def test_propagation_counters_add_up(spark):
+    rows = [(0, "add", "1:r", "2:r", 255, 250, 1, 1), (0, "add", "2:r", "1:r", 255, 250, 1, 1),
+            (0, "add", "2:r", "3:r", 240, 129, 2, 1), (0, "add", "3:r", "2:r", 240, 129, 2, 1),
+            (1, "add", "1:r", "2:r", 200, 129, 3, 1), (1, "retract", "2:r", "3:r", 0, 129, 4, 1)]
+    deltas = spark.createDataFrame(rows, "batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int")
+    empty = spark.createDataFrame([], "src string, dst string, p8 int, vendor int, ts bigint")
+    prop = propagate.propagate_batches(empty, spark.createDataFrame([], "vertex string"), deltas)
+    stats = {(r.batch_id, r.iter): r for r in prop.round_stats().collect()}
+    first = stats[(0, 1)]
+    assert (first.deltas_in, first.accepted, first.wasted, first.new_vertices) == (4, 4, 0, 3)
+    # 2 introduces 1 and 3 twice (once per new edge), so four derived deltas enter round 2.
+    assert first.deltas_out == stats[(0, 2)].deltas_in == 4
+    assert stats[(0, 2)].accepted == 2 and stats[(0, 2)].wasted == 2 and stats[(0, 2)].state_edges == 6
+    second = stats[(1, 1)]
+    assert (second.deltas_in, second.accepted, second.wasted) == (2, 0, 1)
+    assert second.state_edges == prop.state.count() == 5

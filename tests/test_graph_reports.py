@@ -155,3 +155,26 @@ def test_approximate_reports(spark, duck_for):
         lo = sum(1 for d in degrees if d < r.degree)
         hi = sum(1 for d in degrees if d <= r.degree)
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def test_person_spend_and_reach(spark):
+    reg = tables.registry(spark, ROOT)
+    labels = {r.vertex: r.cluster for r in graph_jobs.cluster_labels(
+        tables.read_table(spark, ROOT, "graph_edges"), reg, graph_jobs.COLLATE_MIN_P8).collect()}
+    norm = {r.fact_id: r.vertex for r in graph_jobs.normalize_ids(spark, ROOT).collect()}
+    per = defaultdict(list)
+    for f in tables.read_table(spark, ROOT, "visit_facts").collect():
+        v = norm.get(f.fact_id)
+        if v in labels:
+            per[labels[v]].append(f)
+    got = {r.cluster: r for r in graph_jobs.person_spend(spark, ROOT).collect()}
+    assert set(got) == set(per)
+    for c, facts in per.items():
+        g = got[c]
+        assert g.visits == len(facts) and g.sites == len({f.site for f in facts})
+        assert abs(g.spend - sum(f.amount for f in facts if f.amount is not None)) < 1e-6
+        assert (g.first_ts, g.last_ts) == (min(f.event_ts for f in facts), max(f.event_ts for f in facts))
+    kinds = {r.space: r.kind for r in reg.collect()}
+    want = Counter((c, kinds.get(v.rsplit(":", 1)[1] if ":" in v else "", "unknown")) for v, c in labels.items())
+    got = {(r.cluster, r.kind): r.vertices for r in graph_jobs.cross_device_reach(spark, ROOT).collect()}
+    assert got == dict(want)

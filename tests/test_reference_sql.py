@@ -13,6 +13,7 @@ CASES = [
     ("exclude_blocked_ids", sync_jobs.exclude_blocked_ids, sync_jobs.EXCLUDE_BLOCKED_IDS_SQL),
     ("exclude_blocked_traffic", sync_jobs.exclude_blocked_traffic, sync_jobs.EXCLUDE_BLOCKED_TRAFFIC_SQL),
     ("sync_funnel", sync_jobs.sync_funnel, sync_jobs.SYNC_FUNNEL_SQL),
+    ("sync_funnel_by_space", sync_jobs.sync_funnel_by_space, sync_jobs.SYNC_FUNNEL_BY_SPACE_SQL),
     ("sync_rejects", sync_jobs.sync_rejects, sync_jobs.SYNC_REJECTS_SQL),
     ("sync_ingest", sync_jobs.sync_ingest, sync_jobs.SYNC_INGEST_SQL),
     ("redelivered_syncs", sync_jobs.redelivered_syncs, sync_jobs.REDELIVERED_SYNCS_SQL),

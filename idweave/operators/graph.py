@@ -24,8 +24,9 @@ from idweave.session import cut_lineage
 
 EDGE_COLUMNS = ["src", "dst", "p8", "vendor", "ts"]
 
-# Largest frontier (rows, counted each round) that is broadcast to the join with the state.
-FRONTIER_BROADCAST_ROWS = 1_000_000
+# Largest frontier (rows, counted when it was written) that is broadcast to the join
+# with the state: a few tens of MB of vertex pairs.  Larger frontiers shuffle.
+FRONTIER_BROADCAST_ROWS = 250_000
 
 
 class RoundLimitExceeded(RuntimeError):

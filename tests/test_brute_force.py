@@ -164,3 +164,43 @@ def test_propagation_counters_add_up(spark):
     second = stats[(1, 1)]
     assert (second.deltas_in, second.accepted, second.wasted) == (2, 0, 1)
     assert second.state_edges == prop.state.count() == 5
+
+
+def test_propagation_evicts_hubs_like_plain_python(spark):
+    rnd = random.Random(3)
+    batches, rows = [], []
+    for b in range(3):
+        batch = []
+        hub = "0:r"
+        for i in range(5 if b == 1 else 2):  # batch 1 gives the hub five new neighbours
+            other = f"{rnd.randint(1, 9)}:r" if b != 1 else f"{10 + i}:r"
+            batch += [("add", hub, other, 255, 250, b + 1, 1), ("add", other, hub, 255, 250, b + 1, 1)]
+        a, c = rnd.sample(range(1, 10), 2)
+        batch += [("add", f"{a}:r", f"{c}:r", 240, 129, b + 1, 1), ("add", f"{c}:r", f"{a}:r", 240, 129, b + 1, 1)]
+        batches.append(batch)
+        rows += [(b,) + r for r in batch]
+    deltas = spark.createDataFrame(rows, "batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int")
+    empty = spark.createDataFrame([], "src string, dst string, p8 int, vendor int, ts bigint")
+    params = propagate.Params(max_edges=3)
+    prop = propagate.propagate_batches(empty, spark.createDataFrame([], "vertex string"), deltas, params)
+    got = {(r.src, r.dst): (r.p8, r.vendor, r.ts) for r in prop.state.collect()}
+    assert got == propagate_py(batches, max_edges=3)
+    assert {r.vertex for r in prop.blocked.collect()} == {"0:r"}
+
+
+def test_evict_hubs_job(spark, tmp_path):
+    from idweave.plans import graph_jobs
+
+    root = str(tmp_path)
+    spark.createDataFrame(
+        [("h:r", "1:r", 255, 250, 1), ("1:r", "h:r", 255, 250, 1), ("2:r", "3:r", 255, 250, 1)],
+        "src string, dst string, p8 int, vendor int, ts bigint",
+    ).write.parquet(f"{root}/graph_edges.parquet")
+    rows = [(i, 4, "add", "h:r", f"{i}:r", 255, 250, 5, 1) for i in range(10, 14)]
+    rows += [(20 + i, 7, "add", "h:r", f"{i}:r", 255, 250, 5, 1) for i in range(30, 34)]
+    rows += [(40, 7, "add", "2:r", "9:r", 255, 250, 5, 2)]
+    spark.createDataFrame(
+        rows, "seq bigint, batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int"
+    ).write.parquet(f"{root}/graph_deltas.parquet")
+    got = sorted(tuple(r) for r in graph_jobs.evict_hubs(spark, root, max_edges=3).collect())
+    assert got == [("blocked", "h:r", None, 4), ("retract", "1:r", "h:r", 4), ("retract", "h:r", "1:r", 4)]

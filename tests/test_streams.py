@@ -86,3 +86,21 @@ def test_graph_stream_restarts_and_replays(spark):
     delta_log.write_batches(deltas.where("batch_id = 1"), log)  # a retried batch lands again
     stream.run(log, initial)
     assert {(r.src, r.dst): (r.p8, r.vendor, r.ts) for r in stream.state(initial).collect()} == want
+
+
+def test_crosswalk_stream_restarts_and_equals_batch(spark):
+    from idweave.plans.crosswalk_jobs import DEFAULT_LOAD_TS, crosswalk_load
+    from idweave.streaming.crosswalk_stream import CrosswalkStream
+
+    root = root_of("sf0.001")
+    lines = tables.read_table(spark, root, "crosswalk_lines")
+    landing = _landing(spark, "crosswalk")
+    reg = tables.registry(spark, root)
+    stream = CrosswalkStream(spark, work_path(spark, "crosswalk-stream-test"))
+    lines.where(F.col("line_id") % 2 == 0).write.mode("append").parquet(landing)
+    stream.run(landing, reg, DEFAULT_LOAD_TS)
+    lines.where(F.col("line_id") % 2 == 1).write.mode("append").parquet(landing)
+    stream.run(landing, reg, DEFAULT_LOAD_TS)
+    assert_same(spark_rows(stream.deltas()), spark_rows(crosswalk_load(spark, root)))
+    report = {r.outcome: (r.lines, r.messages) for r in stream.report().collect()}
+    assert sum(n for n, _ in report.values()) == lines.count()

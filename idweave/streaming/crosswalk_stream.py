@@ -43,7 +43,10 @@ class CrosswalkStream:
             write_epoch(_load_rows(load), rows_path, epoch, ("kind",))
             write_epoch(load.report, report_path, epoch)
 
-        run_until_caught_up(lines, handle, self.checkpoint)
+        try:
+            run_until_caught_up(lines, handle, self.checkpoint)
+        finally:
+            registry.unpersist()
 
     def deltas(self) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.out}/rows")

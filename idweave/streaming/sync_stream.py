@@ -45,7 +45,11 @@ class SyncStream:
             row = spark.createDataFrame([tuple(int(counts.get(c) or 0) for c in FUNNEL_COLUMNS)], ", ".join(f"{c} bigint" for c in FUNNEL_COLUMNS))
             write_epoch(row, funnel_path, epoch)
 
-        run_until_caught_up(log, handle, self.checkpoint)
+        try:
+            run_until_caught_up(log, handle, self.checkpoint)
+        finally:
+            for df in (*lists, registry):
+                df.unpersist()
 
     def deltas(self) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.out}/rows")

@@ -88,7 +88,9 @@ def materialize_parts(**parts: DataFrame) -> tuple[dict, dict]:
     The frames are stacked with a ``part`` column and written partitioned by
     it, so shared upstream work is planned once (Spark reuses identical
     exchanges within a query).  Returns the frames read back and the row
-    count of each, observed during the write.
+    count of each, observed during the write.  All parts, and any
+    observations inside them, must come from one session: an observation
+    made in another session (a micro-batch's, say) is never fulfilled.
     """
     first = next(iter(parts.values()))
     spark = first.sparkSession

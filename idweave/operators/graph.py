@@ -249,42 +249,38 @@ def closure_capped(edges: DataFrame, min_probability: float = 0.75, max_iter: in
 # --------------------------------------------------------------------------
 
 
-def _sym(e: DataFrame) -> DataFrame:
-    return e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def connected_roots(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_roots(links: DataFrame) -> DataFrame:
     """``(vertex, root)`` for undirected ``links(u, v)``: the root is the largest
     label in the component.
 
-    Max-label propagation with pointer jumping: each round every vertex takes
-    the largest label among itself and its neighbours, then the label of that
-    label (a jump along the parent chain), so long paths shrink geometrically.
-    A round is one job: the neighbour maximum is a partial aggregation (hot
-    vertices combine map-side), and the number of changed labels is observed
-    while the round is written, so convergence costs no extra pass.
+    Alternates two star operations on the edge list until it stops changing.
+    The large star links every smaller neighbour of a vertex to the largest
+    label around it; the small star does the same with its larger neighbours.
+    Both keep components connected, and the rounds grow with the logarithm of
+    the longest path, whatever the order of its labels.  A vertex's maximum is
+    a partial aggregation, so a hub combines map-side.  The edge count and a
+    checksum are observed while a round is written, so convergence costs no
+    extra pass.  Self-links yield no row.
     """
     from idweave.session import materialize
 
-    e = cut_lineage(_sym(links.where(F.col("u") != F.col("v"))))
-    labels = e.select(F.col("u").alias("vertex")).distinct().withColumn("root", F.col("vertex"))
-    labels, _ = materialize(labels)
-    for _ in range(max_rounds):
-        cur = labels.select(F.col("vertex").alias("u"), F.col("root").alias("r"))
-        nb = e.join(cur, "u").groupBy("v").agg(F.max("r").alias("m"))
-        step = labels.join(nb.withColumnRenamed("v", "vertex"), "vertex", "left").select(
-            "vertex", F.col("root").alias("old"), F.greatest("root", F.coalesce("m", "root")).alias("m")
-        )
-        a, b = step.alias("a"), step.select(F.col("vertex").alias("_bv"), F.col("m").alias("_bm"))
-        jumped = a.join(b, F.col("a.m") == F.col("_bv"), "left").select(
-            F.col("a.vertex").alias("vertex"), F.col("a.old").alias("old"),
-            F.greatest(F.col("a.m"), F.coalesce(F.col("_bm"), F.col("a.m"))).alias("root"),
-        )
-        nxt, c = materialize(jumped, changed=F.count_if(F.col("root") != F.col("old")))
-        labels = nxt.select("vertex", "root")
-        if c["changed"] == 0:
-            return labels
-    raise RoundLimitExceeded(f"components did not converge in {max_rounds} rounds")
+    summary = {"digest": F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))}
+    edges = links.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    edges, before = materialize(edges, **summary)
+    while before["rows"]:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        tops = both.groupBy("u").agg(F.max("v").alias("m")).select("u", F.greatest("u", "m").alias("m"))
+        large = edges.select(F.col("v").alias("u"), F.col("u").alias("w")).join(tops, "u")
+        large = large.select(F.col("w").alias("u"), F.col("m").alias("v")).distinct()
+        tops = large.groupBy("u").agg(F.max("v").alias("m"))
+        small = large.join(tops, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = small.unionByName(tops.select("u", F.col("m").alias("v"))).distinct()
+        edges, after = materialize(small, **summary)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("v").alias("vertex")).distinct().withColumn("root", F.col("vertex"))
+    return edges.select(F.col("u").alias("vertex"), F.col("v").alias("root")).unionByName(roots)
 
 
 def label_components(edges: DataFrame, keyed_vertices: DataFrame, min_p8: int = 255) -> DataFrame:

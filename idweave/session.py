@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
+def local_session(checkpoint_dir: str, cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+    """A local session with the settings the jobs expect (UTC, AQE, no UI).
+
+    Job outputs and lineage cuts go to ``checkpoint_dir``.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("idweave")
@@ -22,6 +24,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", checkpoint_dir)
         .getOrCreate()
     )
 
@@ -29,22 +32,13 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (a folder every executor can reach).  In
-    local mode, when it is unset, a fresh folder is made for this session.
+    Every executor must be able to reach it, so there is no machine-local
+    default: set it when the session is built.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder before running graph jobs"
-            )
-        conf = tempfile.mkdtemp(prefix="idweave-checkpoints-")
-    sc.setCheckpointDir(conf)
-    return (sc.getCheckpointDir() or conf).rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return root.rstrip("/")
 
 
 def work_path(spark: SparkSession, job: str) -> str:

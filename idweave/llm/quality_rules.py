@@ -34,22 +34,20 @@ def _hashes(text_words: Column) -> Column:
     return F.transform(text_words, lambda w: F.xxhash64(w))
 
 
+def _with_next(values: Column, following: Column) -> Column:
+    """A hash of each value with the one at the next place of ``following``, while there is one."""
+    n = F.greatest(F.size(following) - 1, F.lit(0))
+    return F.zip_with(F.slice(values, 1, n), F.slice(following, 2, n), lambda a, b: F.xxhash64(a, b))
+
+
 def _buckets(hashes: Column, buckets: int) -> Column:
     """Bucket of every word and of every pair of neighbours, from the words' hashes."""
-    one = F.transform(hashes, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
-    two = F.transform(
-        F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
-        lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(buckets)).cast("int"),
-    )
-    return F.concat(one, two)
+    return F.transform(F.concat(hashes, _with_next(hashes, hashes)), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 
 def _windows(hashes: Column) -> Column:
     """A 64-bit hash of every 3-word window."""
-    return F.transform(
-        F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
-        lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)),
-    )
+    return _with_next(_with_next(hashes, hashes), F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))))
 
 
 def _sorted_if_repeated(windows: Column) -> Column:
@@ -60,12 +58,9 @@ def _sorted_if_repeated(windows: Column) -> Column:
 
 def _words_covered(ordered: Column) -> Column:
     """Words inside a window that equals its neighbour in ``ordered``."""
-
-    def same(x: Column, y: Column) -> Column:
-        return F.coalesce(x["w"] == y["w"], F.lit(False))
-
-    repeated = F.filter(ordered, lambda x, i: same(F.get(ordered, i - 1), x) | same(F.get(ordered, i + 1), x))
-    places = F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2))
+    n = F.greatest(F.size(ordered) - 1, F.lit(0))
+    places = F.zip_with(F.slice(ordered, 1, n), F.slice(ordered, 2, n), lambda x, y: F.when(
+        x["w"] == y["w"], F.array(*(z["i"] + k for z in (x, y) for k in range(3)))).otherwise(F.array().cast("array<int>")))
     return F.size(F.array_distinct(F.flatten(places))).cast("long")
 
 
@@ -86,24 +81,21 @@ class QualityRules:
         text = F.coalesce(F.col("text"), F.lit(""))
         lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x, F.lit(" \t\x0b\x0c\r")) != "")
         weights = F.lit(np.array(self.weights))
-        keep = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "quality"]
-        # An expression inside a lambda runs once per element, so each step that a later
-        # lambda reads is a column of its own.
-        q = "quality"
-        rows = docs.select(*keep, F.struct(words(F.col("text")).alias("words")).alias(q))
-        rows = rows.withColumn(q, F.struct(f"{q}.words", _hashes(F.col(f"{q}.words")).alias("hashes")))
-        rows = rows.withColumn(q, F.struct(f"{q}.words", f"{q}.hashes", _windows(F.col(f"{q}.hashes")).alias("windows")))
-        rows = rows.withColumn(q, F.struct(f"{q}.words", f"{q}.hashes", _sorted_if_repeated(F.col(f"{q}.windows")).alias("ordered")))
-        text_words, hashes = F.col(f"{q}.words"), F.col(f"{q}.hashes")
+        keep = [c for c in docs.columns if c.lower() != "quality"]
+        # Arrays that are read more than once are columns of their own, so they are made once.
+        own = {name: max(docs.columns, key=len) + f"_{name}" for name in ("words", "hashes", "windows", "ordered")}
+        text_words, hashes, windows, ordered = (F.col(f"`{c}`") for c in own.values())
+        rows = docs.withColumn(own["words"], words(F.col("text"))).withColumn(own["hashes"], _hashes(text_words))
+        rows = rows.withColumn(own["windows"], _windows(hashes)).withColumn(own["ordered"], _sorted_if_repeated(windows))
         total = F.aggregate(_buckets(hashes, len(self.weights)), F.lit(0.0), lambda a, b: a + F.get(weights, b))
-        rows = rows.withColumn(q, F.struct(
+        rows = rows.select(*[F.col(f"`{c}`") for c in keep], F.explode(F.array(F.struct(
             F.size(text_words).cast("long").alias("n_words"),
             F.length(F.array_join(text_words, "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            _words_covered(F.col(f"{q}.ordered")).alias("n_repeat_words"),
+            _words_covered(ordered).alias("n_repeat_words"),
             F.when(F.size(hashes) == 0, F.lit(0.0)).otherwise(total / (2 * F.size(hashes) - 1)).alias("ratio"),
-        ))
+        ))).alias("quality"))  # a filter on the result stays above the one-row explode, and costs nothing again
         n, repeated, ratio = F.col("quality.n_words"), F.col("quality.n_repeat_words"), F.col("quality.ratio")
         failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
         return rows.withColumn("quality", F.struct(

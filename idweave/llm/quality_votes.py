@@ -66,7 +66,8 @@ class Neighbours:
         nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(cosine, nearest, axis=1), 0) ** 4
         total = weight.sum(axis=1)
-        return np.where(total > 0, (weight * self.labels[nearest]).sum(axis=1) / np.maximum(total, 1e-9), self.labels.mean())
+        share = (weight * self.labels[nearest]).sum(axis=1) / np.maximum(total, 1e-9)
+        return np.clip(np.where(total > 0, share, self.labels.mean()), 0, 1)
 
     def column(self, text: Column) -> Column:
         """The score of each text, 0 to 1.  A null text counts as empty."""

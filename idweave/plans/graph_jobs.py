@@ -216,8 +216,10 @@ def expire_vertices(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
     edges = edges_table(spark, root)
     out = write_outputs(spark, "expire_vertices", expired=graph.expire_vertices(edges, as_of, ttl, keep))
     expired = out["expired"]
+    # After every record of the changelog, so that a restore takes the tombstone.
+    last_seq = tables.read_table(spark, root, "state_log").agg(F.max("seq")).first()[0] or 0
     tombstones = expired.select(
-        "src", F.lit(1).alias("iter"), F.lit(None).cast(ADJACENCY_TYPE).alias("edges"), "reason"
+        F.lit(last_seq + 1).cast("bigint").alias("seq"), "src", F.lit(1).alias("iter"), F.lit(None).cast(ADJACENCY_TYPE).alias("edges"), "reason"
     )
     kept = edges.join(expired.select("src"), "src", "left_anti")
     write_outputs(spark, "expire_vertices_state", changelog=tombstones, edges=kept)

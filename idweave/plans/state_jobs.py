@@ -81,7 +81,7 @@ def state_changelog(spark: SparkSession, root: str, batch_id: int | None = None)
         batch_id = deltas.agg(F.min("batch_id")).first()[0]
     batch = deltas.where(F.col("batch_id") == F.lit(batch_id))
     state = edges_table(spark, root)
-    adds = batch.where((F.col("op") == "add") & (F.col("src") != F.col("dst"))).select(*EDGE_COLUMNS)
+    adds = batch.where((F.col("op") == "add") & (F.col("src") != F.col("dst")) & F.col("p8").isNotNull()).select(*EDGE_COLUMNS)
     state = graph.merge_state(state, graph.novel_edges(graph.best_per_pair(adds), state))
     state = graph.retract_edges(state, batch.where(F.col("op") == "retract").select("src", "dst"))
     drops = batch.where(F.col("op") == "drop_vertex").select(F.col("src").alias("vertex"))
@@ -127,10 +127,7 @@ def run_propagation(spark: SparkSession, state: DataFrame, blocked: DataFrame, d
     deltas (partitioned by batch), the changelog records, blocked vertices and round counters."""
     prop = propagate.propagate_batches(state, blocked, deltas, params)
     prop.state.write.parquet(f"{out}/state")
-    published = prop.published_deltas().select(
-        F.lit(None).cast("bigint").alias("seq"), "op", "src", "dst", "p8", "vendor", "ts", "iter", "batch_id"
-    )
-    delta_log.write_batches(published, f"{out}/deltas")
+    delta_log.write_batches(prop.published_deltas().select(*delta_log.LOG_COLUMNS), f"{out}/deltas")
     prop.changelog(seq_base).write.parquet(f"{out}/changelog")
     prop.blocked.write.parquet(f"{out}/blocked")
     if stats:

@@ -20,7 +20,7 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("id_space", T.StringType()),
         T.StructField("user_agent", T.StringType()),
         T.StructField("client_ip", T.StringType()),
-        T.StructField("ts", T.StringType()),
+        T.StructField("ts", T.LongType()),
     ]
 )
 
@@ -50,15 +50,15 @@ SYNC_COLUMNS = [
 def parse_messages(log: DataFrame) -> DataFrame:
     """All rows of a sync log with the message fields and a ``parsed`` flag.
 
-    ``parsed`` is true when ``value`` is a JSON object.  ``ts`` is kept only
-    when the JSON token is an integer that fits a bigint.
+    ``parsed`` is true when ``value`` is one JSON object and nothing else.
+    ``ts`` is kept only when the JSON token is an integer that fits a bigint.
     """
     j = F.from_json("value", MESSAGE_SCHEMA)
-    raw_ts = F.get_json_object("value", "$.ts")
-    ts = F.when(raw_ts.rlike(r"^-?[0-9]+\z"), raw_ts.try_cast("bigint"))
+    # As an element of an array, a value with anything after the object is no valid JSON.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1, F.lit(False))
     return log.select(
         "*",
-        F.json_object_keys("value").isNotNull().alias("parsed"),
+        (alone & F.json_object_keys("value").isNotNull()).alias("parsed"),
         j.getField("msg_type").alias("msg_type"),
         j.getField("cookied").alias("cookied"),
         j.getField("opt_out").alias("opt_out"),
@@ -67,7 +67,7 @@ def parse_messages(log: DataFrame) -> DataFrame:
         j.getField("id_space").alias("id_space"),
         j.getField("user_agent").alias("user_agent"),
         j.getField("client_ip").alias("client_ip"),
-        F.when(j.getField("ts").isNotNull(), ts).alias("ts"),
+        j.getField("ts").alias("ts"),
     )
 
 

@@ -204,3 +204,28 @@ def test_evict_hubs_job(spark, tmp_path):
     ).write.parquet(f"{root}/graph_deltas.parquet")
     got = sorted(tuple(r) for r in graph_jobs.evict_hubs(spark, root, max_edges=3).collect())
     assert got == [("blocked", "h:r", None, 4), ("retract", "1:r", "h:r", 4), ("retract", "h:r", "1:r", 4)]
+
+
+def test_long_chains_are_one_component(spark):
+    """Rounds grow with the logarithm of a chain's length, for ordered and shuffled labels."""
+    import random
+
+    from idweave.operators.graph import connected_roots
+
+    for seed in (None, 1):
+        labels = list(range(3000))
+        if seed:
+            random.Random(seed).shuffle(labels)
+        links = spark.createDataFrame(list(zip(labels, labels[1:])), "u long, v long")
+        rows = connected_roots(links).collect()
+        assert len(rows) == 3000 and {r.root for r in rows} == {2999}
+
+
+def test_sync_messages_must_be_whole_and_times_integral(spark):
+    from idweave.sources.syncs import parse_messages
+
+    values = ['{"msg_type":"user_import","ts":1772}', '{"msg_type":"user_import","ts":"1772"}', '{"msg_type":"user_import"} junk',
+              '{"a":1},{"a":2}', '{"msg_type":"user_import","ts":17.5}', "[1]", None]
+    rows = parse_messages(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "seq long, value string")).orderBy("seq").collect()
+    assert [r.parsed for r in rows] == [True, True, False, False, True, False, False]
+    assert [r.ts for r in rows][:5:4] == [1772, None] and rows[1].ts is None and rows[4].msg_type == "user_import"

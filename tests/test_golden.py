@@ -17,18 +17,18 @@ def java_hash16(text: str) -> int:
 
 def registry(spark):
     rows = [("d", "string", "cookie"), ("a", "positive_long", "cookie"), ("r", "string", "cookie"),
-            ("vdna", "uuid", "cookie"), ("idfa", "uuid", "mobile")]
+            ("fpc", "uuid", "cookie"), ("idfa", "uuid", "mobile")]
     return spark.createDataFrame([(s, f, k, java_hash16(s)) for s, f, k in rows], "space string, format string, kind string, code int")
 
 
 def test_binary_keys(spark):
     df = spark.createDataFrame(
-        [("CESE1111:d",), ("CESE9999:d",), ("f81d4fae-7dec-11d0-a765-00a0c91e6bf6:vdna",), ("1:a",), ("x:unknown",)], "vertex string"
+        [("CESE1111:d",), ("CESE9999:d",), ("f81d4fae-7dec-11d0-a765-00a0c91e6bf6:fpc",), ("1:a",), ("x:unknown",)], "vertex string"
     )
     got = dict(with_key(df, "vertex", registry(spark)).select("vertex", "key_hex").collect())
     assert got["CESE1111:d"] == "03824c7400644345534531313131"
     assert got["CESE9999:d"] == "03860e7400644345534539393939"
-    assert got["f81d4fae-7dec-11d0-a765-00a0c91e6bf6:vdna"] == "f81d4fae28e1f81d4fae7dec11d0a76500a0c91e6bf6"
+    assert got["f81d4fae-7dec-11d0-a765-00a0c91e6bf6:fpc"] == "f81d4fae8cd9f81d4fae7dec11d0a76500a0c91e6bf6"
     assert got["1:a"] == "7fffffff00610000000000000002"
     assert got["x:unknown"] is None
     # Key order: 1:r sorts before 2:d.

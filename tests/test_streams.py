@@ -53,11 +53,44 @@ def test_serving_sink_in_batches_equals_one_pass(spark):
     assert_same(spark_rows(sink.table(base).select(*EDGE_COLUMNS)), spark_rows(want))
 
 
+def test_split_and_late_batches_are_applied(spark):
+    """A second file of a batch and a batch that lands late both reach the table; a file written again does not count twice."""
+    rows = [(1, 5, "a:d", 200), (2, 5, "b:d", 210), (3, 4, "c:d", 220)]
+    deltas = spark.createDataFrame(
+        [(s, "add", v, "x:d", p8, 250, 10, 1, b) for s, b, v, p8 in rows],
+        "seq bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int, batch_id bigint")
+    landing = _landing(spark, "late")
+    base = spark.createDataFrame([], "src string, dst string, p8 int, vendor int, ts bigint")
+    sink = ServingSink(spark, work_path(spark, "late-sink-test"))
+    for seq in (1, 2, 3, 1):
+        deltas.where(F.col("seq") == seq).write.mode("append").parquet(landing)
+        sink.run(landing, base)
+    assert {(r.src, r.p8) for r in sink.table(base).collect()} == {(v, p8) for _, _, v, p8 in rows}
+    assert sum(r.deltas_in for r in sink.stats().collect()) == 3
+
+
+def test_published_log_leads_the_serving_table_to_the_state(spark):
+    """Propagation's log, applied by the sink, gives the propagated graph, removals and hubs included."""
+    from idweave.plans import propagate
+
+    def add(b, s, d, p8):
+        return [(b, "add", s, d, p8, 250, 1, 1), (b, "add", d, s, p8, 250, 1, 1)]
+
+    rows = add(0, "a:d", "b:d", 250) + add(0, "b:d", "c:d", 250) + [(1, "retract", "a:d", "b:d", 0, 250, 2, 1), (1, "drop_vertex", "c:d", None, None, None, 2, None)]
+    rows += [r for i in range(5) for r in add(2, "b:d", f"{i}:d", 255)]
+    deltas = spark.createDataFrame(rows, "batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int")
+    empty = spark.createDataFrame([], "src string, dst string, p8 int, vendor int, ts bigint")
+    prop = propagate.propagate_batches(empty, spark.createDataFrame([], "vertex string"), deltas, propagate.Params(max_edges=4))
+    assert {r.vertex for r in prop.blocked.collect()} == {"b:d"}
+    table = apply_mutations(empty, plan_mutations(compact_deltas(prop.published_deltas())))
+    assert_same(spark_rows(table.select(*EDGE_COLUMNS)), spark_rows(prop.state.select(*EDGE_COLUMNS)))
+
+
 def test_graph_stream_restarts_and_replays(spark):
     import random
 
     from idweave.sources.changelog import CHANGELOG_SCHEMA
-    from idweave.streaming.graph_stream import GraphStream
+    from idweave.streaming.graph_stream import PropagationStream
     from test_brute_force import propagate_py
 
     rnd = random.Random(11)
@@ -75,7 +108,7 @@ def test_graph_stream_restarts_and_replays(spark):
     ).select(*delta_log.LOG_COLUMNS)
     log = work_path(spark, "graph-log-test")
     initial = spark.createDataFrame([], CHANGELOG_SCHEMA)
-    stream = GraphStream(spark, work_path(spark, "graph-stream-test"))
+    stream = PropagationStream(spark, work_path(spark, "graph-stream-test"))
     delta_log.write_batches(deltas.where("batch_id < 2"), log)
     stream.run(log, initial)
     delta_log.write_batches(deltas.where("batch_id = 2"), log)

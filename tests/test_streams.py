@@ -66,7 +66,7 @@ def test_split_and_late_batches_are_applied(spark):
         deltas.where(F.col("seq") == seq).write.mode("append").parquet(landing)
         sink.run(landing, base)
     assert {(r.src, r.p8) for r in sink.table(base).collect()} == {(v, p8) for _, _, v, p8 in rows}
-    assert sum(r.deltas_in for r in sink.stats().collect()) == 3
+    assert sum(r.deltas for r in sink.stats().collect()) == 3
 
 
 def test_published_log_leads_the_serving_table_to_the_state(spark):

@@ -16,16 +16,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.llm.text import ascii_lower, words
-from idweave.session import cut_lineage
+from idweave.session import cut_lineage, materialize
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASE_WORDS = 10
+BROADCAST_TERMS = 500_000
 
 
 def _terms(table: DataFrame, key: str) -> DataFrame:
     return table.select(F.col(key), words(ascii_lower(F.col("text")), SEPARATORS).alias("words"))
 
 
+def _counted_terms(terms: DataFrame) -> tuple[DataFrame, bool]:
+    """``terms``, written once, and whether they are few enough to be sent to every task."""
+    terms, found = materialize(terms)
+    few = found["rows"] <= BROADCAST_TERMS
+    return (F.broadcast(terms) if few else terms), few
+
+
 def phrases(items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """``(item_id, phrase)``: every run of ``length`` words of each item, once.
 
@@ -42,9 +50,10 @@ def anchored(phrase_rows: DataFrame, docs: DataFrame) -> DataFrame:
     Ties go to the earliest place.  A phrase with a term that no document has is dropped.
     """
     distinct = phrase_rows.select("phrase").distinct()
-    vocabulary = distinct.select(F.explode("phrase").alias("term")).distinct()
+    vocabulary, few = _counted_terms(distinct.select(F.explode("phrase").alias("term")).distinct())
     tokens = _terms(docs, "doc_id").select(F.explode("words").alias("term"))
-    frequency = tokens.join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("n"))
+    # A large vocabulary is not joined with single tokens: all terms are counted, and the last join picks.
+    frequency = (tokens.join(vocabulary, "term") if few else tokens).groupBy("term").agg(F.count("*").alias("n"))
     placed = distinct.select("phrase", F.posexplode("phrase").alias("offset", "term")).join(frequency, "term", "left")
     by_phrase = placed.groupBy("phrase").agg(
         F.min(F.struct("n", "offset", "term")).alias("rarest"), F.count_if(F.col("n").isNull()).alias("unseen"))
@@ -89,7 +98,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     owned = cut_lineage(phrases(items.select("item_id", "text").where(F.col("item_id").isNotNull())))
     anchors = cut_lineage(anchored(owned, docs))
-    found = cut_lineage(exact_matches(postings(docs, anchors.select("term").distinct()), anchors).distinct())
+    terms, _ = _counted_terms(anchors.select("term").distinct())
+    found = cut_lineage(exact_matches(postings(docs, terms), anchors).distinct())
     # Occurrences in order of their start; each adds the words beyond the furthest end before it.
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = found.select("doc_id", "start", (F.col("start") + F.size("phrase")).alias("end")).distinct()

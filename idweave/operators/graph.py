@@ -168,16 +168,23 @@ def exchange_neighbors(new: DataFrame, state: DataFrame, min_probability: float
     if new_count is not None and new_count <= FRONTIER_BROADCAST_ROWS:
         n = F.broadcast(n)
     j = n.join(s, (n["k"] == s["k2"]) & (n["x"] != s["y"]))
-    p8 = combine_p8(F.col("a"), F.col("b"))
-    j = j.select("x", "y", p8.alias("p8"), F.greatest("t1", "t2").alias("ts"), F.col("v").alias("vendor"), *([(F.col("it") + 1).alias("iter")] if has_iter else []))
-    j = j.where(meets(F.col("p8"), min_probability))
-    extra = ["iter"] if has_iter else []
-    return j.select(
+    return introductions(j, min_probability, {"iter": F.col("it") + 1} if has_iter else {})
+
+
+def introductions(met: DataFrame, min_probability: float, carry: dict) -> DataFrame:
+    """The candidates ``y->x`` and ``x->y`` of every row of ``met``, which pairs a new edge
+    (to ``x``, with p8 ``a``, time ``t1`` and vendor ``v``) with a stored one (to ``y``, ``b``, ``t2``).
+
+    ``carry`` names further output columns and how to compute them.
+    """
+    j = met.select("x", "y", combine_p8(F.col("a"), F.col("b")).alias("p8"), F.greatest("t1", "t2").alias("ts"),
+                   F.col("v").alias("vendor"), *[c.alias(name) for name, c in carry.items()])
+    return j.where(meets(F.col("p8"), min_probability)).select(
         F.inline(F.array(
             F.struct(F.col("y").alias("src"), F.col("x").alias("dst")),
             F.struct(F.col("x").alias("src"), F.col("y").alias("dst")),
         )),
-        "p8", "vendor", "ts", *extra,
+        "p8", "vendor", "ts", *carry,
     )
 
 

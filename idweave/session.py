@@ -74,33 +74,3 @@ def materialize(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
     out.write.parquet(path)
     values = {k: (v if v is not None else 0) for k, v in obs.get.items()}
     return spark.read.schema(df.schema).parquet(path), values
-
-
-def materialize_parts(**parts: DataFrame) -> tuple[dict, dict]:
-    """Write several frames of one plan in a single job and read each back.
-
-    The frames are stacked with a ``part`` column and written partitioned by
-    it, so shared upstream work is planned once (Spark reuses identical
-    exchanges within a query).  Returns the frames read back and the row
-    count of each, observed during the write.  All parts, and any
-    observations inside them, must come from one session: an observation
-    made in another session (a micro-batch's, say) is never fulfilled.
-    """
-    first = next(iter(parts.values()))
-    spark = first.sparkSession
-    path = f"{checkpoint_root(spark)}/idweave-cuts/{uuid.uuid4().hex}"
-    observations, stacked = {}, None
-    for name, df in parts.items():
-        obs = Observation()
-        observations[name] = obs
-        tagged = df.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn("part", F.lit(name))
-        stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
-    stacked.write.partitionBy("part").parquet(path)
-    frames, counts = {}, {}
-    for name, df in parts.items():
-        n = observations[name].get.get("rows") or 0
-        counts[name] = n
-        frames[name] = (
-            spark.read.schema(df.schema).parquet(f"{path}/part={name}") if n else spark.createDataFrame([], df.schema)
-        )
-    return frames, counts

@@ -3,12 +3,14 @@
 import random
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import root_of
 from idweave.operators import graph, interchange
 from idweave.plans import propagate
 from idweave.sources import binary_log, tables
+from idweave.sources.changelog import restore_state
 
 
 def q(a: int, b: int) -> int:
@@ -57,23 +59,32 @@ def test_closure_matches_plain_python(spark):
         assert got == closure_py(edges, 0.75)
 
 
-def propagate_py(batches, thr=0.75, max_iter=3, max_edges=99):
-    """Batch-at-a-time rule, one round per iteration, on plain dicts."""
-    state, blocked = {}, set()
-    for rows in batches:
-        rows = [r for r in rows if r[1] not in blocked and r[2] not in blocked and r[1] != r[2]]
+def propagate_py(batches, thr=0.75, max_iter=3, max_edges=99, state=(), blocked=(), counters=None):
+    """Batch-at-a-time rule, one round per iteration, on plain dicts.
+
+    ``counters`` collects, per batch and round: deltas in, blocked hits, wasted,
+    accepted, evictions, deltas out and stored edges."""
+    state, blocked = dict(state), set(blocked)
+    for number, batch in enumerate(batches):
+        rows = [r for r in batch if r[1] not in blocked and r[2] not in blocked]
+        n_in, hits = len(batch), len(batch) - len(rows)
+        rows = [r for r in rows if r[1] != r[2]]
         for op, s, d, p8, v, ts, it in rows:
             if op == "retract":
                 state.pop((s, d), None)
-        cand = {}
+            if op == "drop_vertex":
+                state = {k: c for k, c in state.items() if k[0] != s}
+        cand, usable = {}, 0
         for op, s, d, p8, v, ts, it in rows:
-            if op == "add" and p8 > 0:
-                key = (s, d)
-                cur = cand.get(key)
-                if cur is None or (-p8, ts, v) < (-cur[0], cur[2], cur[1]):
-                    cand[key] = (p8, v, ts, it)
+            if op == "add" and p8:
+                usable += 1
+                c = (p8, v, ts, it)
+                cur = cand.get((s, d))
+                if cur is None or (-p8, ts, v, it) < (-cur[0], cur[2], cur[1], cur[3]):
+                    cand[s, d] = c
         for it_no in range(1, max_iter + 1):
             acc = {k: c for k, c in cand.items() if k not in state or state[k][0] < c[0]}
+            hubs = set()
             if it_no == 1 and max_edges is not None:
                 counts = {}
                 for (s, d), c in acc.items():
@@ -84,31 +95,59 @@ def propagate_py(batches, thr=0.75, max_iter=3, max_edges=99):
                     blocked |= hubs
                     acc = {k: c for k, c in acc.items() if k[0] not in hubs and k[1] not in hubs}
                     state = {k: c for k, c in state.items() if k[0] not in hubs and k[1] not in hubs}
-            for k, c in acc.items():
-                state[k] = c
-            if it_no == max_iter or not acc:
-                break
-            derived = {}
+            state.update(acc)
+            stored = {}
+            for (k, y), c in state.items():
+                stored.setdefault(k, []).append((y, c))
+            derived, n_out, n_blocked = {}, 0, 0
             for (k, x), (a, v, t1, it) in acc.items():
                 if it >= max_iter or a < 255.0 * thr:
                     continue
-                for (k2, y), (b, _, t2, _) in state.items():
-                    if k2 != k or y == x or b < 255.0 * thr:
-                        continue
+                for y, (b, _, t2, _) in stored[k]:
                     p = q(a, b)
-                    if p < 255.0 * thr:
+                    if y == x or b < 255.0 * thr or p < 255.0 * thr:
                         continue
                     for pair in ((y, x), (x, y)):
+                        n_out += 1
                         if pair[0] in blocked or pair[1] in blocked:
+                            n_blocked += 1
                             continue
                         c = (p, v, max(t1, t2), it + 1)
                         cur = derived.get(pair)
-                        if cur is None or (-c[0], c[2], c[1]) < (-cur[0], cur[2], cur[1]):
+                        if cur is None or (-c[0], c[2], c[1], c[3]) < (-cur[0], cur[2], cur[1], cur[3]):
                             derived[pair] = c
-            cand = derived
+            if counters is not None:
+                counters[number, it_no] = (n_in, hits, usable - len(acc), len(acc), len(hubs), n_out, len(state))
+            if not n_out:
+                break
+            cand, n_in, hits, usable = derived, n_out, n_blocked, n_out - n_blocked
     return {k: (c[0], c[1], c[2]) for k, c in state.items()}
 
 
+@pytest.mark.parametrize("max_edges", [99, 1])
+def test_the_stored_delta_log_propagates_like_plain_python(spark, max_edges):
+    """Vertex drops, ingested edges of later iterations, blocked ends and hubs, on a stored state."""
+    root = root_of("sf0.001")
+    stored = restore_state(tables.read_table(spark, root, "state_log"))
+    log = tables.read_table(spark, root, "graph_deltas")
+    # The first hub of the stored graph is also blocked, though stored edges still lead to it.
+    hub = stored.edges.groupBy("dst").count().orderBy(F.desc("count"), "dst").first()["dst"]
+    edges = stored.edges.where(F.col("src") != hub)
+    blocked = stored.blocked.select("vertex").unionByName(spark.createDataFrame([(hub,)], "vertex string"))
+    batches = {}
+    for r in log.collect():
+        batches.setdefault(r.batch_id, []).append((r.op, r.src, r.dst, r.p8, r.vendor, r.ts, r.iter))
+    ids, counters = sorted(batches), {}
+    want = propagate_py([batches[b] for b in ids], max_edges=max_edges, blocked={r.vertex for r in blocked.collect()}, counters=counters,
+                        state={(r.src, r.dst): (r.p8, r.vendor, r.ts, None) for r in edges.collect()})
+    prop = propagate.propagate_batches(edges, blocked, log, propagate.Params(max_edges=max_edges))
+    assert {(r.src, r.dst): (r.p8, r.vendor, r.ts) for r in prop.state.collect()} == want
+    got = {(r.batch_id, r.iter): (r.deltas_in, r.blocked_hits, r.wasted, r.accepted, r.evictions, r.deltas_out, r.state_edges)
+           for r in prop.round_stats().collect()}
+    assert got == {(ids[n], it): c for (n, it), c in counters.items()}
+    assert any(c[4] for c in counters.values()) == (max_edges == 1)
+
+
 def test_propagation_matches_plain_python(spark):
     rnd = random.Random(7)
     batches, rows = [], []

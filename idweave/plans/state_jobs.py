@@ -152,6 +152,23 @@ def propagation_stats(spark: SparkSession, root: str) -> DataFrame:
     return _propagate(spark, root, stats=True).stats()
 
 
+def publish_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each delta batch changed in the graph, written as a log that the serving sink can follow."""
+    rs = restored(spark, root)
+    changes = propagate.propagate_batches(rs.edges, rs.blocked, deltas_table(spark, root)).net_changes()
+    log = work_path(spark, "publish_changes")
+    delta_log.write_batches(changes.select(*delta_log.LOG_COLUMNS), log)
+    return delta_log.read_log(spark, log).select("seq", "batch_id", "op", "src", "dst", "p8", "vendor", "ts")
+
+
+def state_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The changelog compacted to what restoring needs; the ``seq`` it reaches and invalid records are written aside."""
+    log = tables.read_table(spark, root, "state_log")
+    out = write_outputs(spark, "state_snapshot", snapshot=changelog.snapshot(log), rejects=changelog.restore_state(log).rejects,
+                        reached=log.agg(F.max("seq").alias("seq")))
+    return out["snapshot"]
+
+
 def preview_update(spark: SparkSession, root: str) -> DataFrame:
     """Dry run of one round for all deltas as one batch against the restored state."""
     rs = restored(spark, root)

@@ -68,6 +68,17 @@ def invalid_record(src="src", edges="edges"):
     )
 
 
+def snapshot(changelog: DataFrame) -> DataFrame:
+    """The records that restoring the state still needs, one per vertex.
+
+    Invalid latest records and tombstones that block nothing are left out.
+    The state restored from a snapshot and all later records equals the one
+    restored from the whole log.
+    """
+    needed = F.col("edges").isNotNull() | F.coalesce(F.col("reason") == HUB, F.lit(False))
+    return latest_records(changelog).where(~invalid_record() & needed).select(*[f.name for f in CHANGELOG_SCHEMA.fields])
+
+
 def restore_state(changelog: DataFrame) -> RestoredState:
     """Current graph state from the changelog: edges, blocked vertices and invalid records.
 

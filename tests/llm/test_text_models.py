@@ -94,6 +94,20 @@ def test_each_word_is_scored_once():
         assert targets[scored].tolist() == text.tolist()
 
 
+def test_pieces_cover_whole_words():
+    import numpy as np
+    import pyarrow as pa
+
+    pieces = language_model.learn_pieces([b"nation", b"onion", b"aaaa"], np.array([5, 3, 2]))
+    texts = ["Nation onion\n\nmotion", "", None, "é漢 " + "x" * 200, "aaaaa"]
+    speller = language_model.Speller(pieces)
+    for _, words, at, ids, edges in speller.read(pa.array(texts)):
+        for i, text in enumerate(texts):
+            own = ids[edges[i]: edges[i + 1]]
+            assert own[-1] == language_model.SUBWORDS - 1 and at[i + 1] - at[i] == len((text or "").split()) + 1
+            assert b"".join(pieces[j] for j in own[:-1]).decode() == "".join(f" {w}" for w in (text or "").lower().split())
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(3, 1, 1), (3, 1, 1), (4, 0, 0), (5, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
     for docs in (odd_docs, no_docs):

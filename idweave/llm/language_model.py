@@ -3,7 +3,7 @@
 Words are spelled in subword pieces learnt from the word counts of all
 training documents; every byte is a piece, so each word is covered whole.  The
 attention model predicts every piece from the pieces before it.  It is written
-in numpy and trained on about 2,000 training documents: tasks train copies on their
+in numpy and trained on all training documents: tasks train copies on their
 own documents, and the copies are averaged after each round.  Texts are scored
 in overlapping windows: each window's first half is context only, so every
 piece is scored once, with at least half a window before it where the text has
@@ -40,7 +40,6 @@ RATES = (0.01, 0.008, 0.005, 0.002)
 LEAST_WORDS = 1_000_000  # smaller corpora are passed over again
 MOST_PASSES = 50
 AVERAGING_TASKS = 8
-TRAINING_DOCS = 2_000
 END = np.uint64(0x454E44)
 
 
@@ -371,9 +370,7 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
     known, known_n = frequent["word"].to_numpy(dtype=np.int64), np.log10(frequent["n"].to_numpy(dtype=float) + SMOOTHING)
     speller = Speller(learn_pieces([bytes(w) for w in frequent["spelled"]], frequent["n"].to_numpy()))
-    share = min(1, TRAINING_DOCS / max(1, training.count()))
-    sample = training.where(F.pmod(F.xxhash64("doc_id", F.lit("model")), F.lit(1_000_000)) < int(share * 1_000_000))
-    model, _ = fit(sample, speller, min(MOST_PASSES, -(-LEAST_WORDS // max(1, tokens))))
+    model, _ = fit(training, speller, min(MOST_PASSES, -(-LEAST_WORDS // max(1, tokens))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -108,6 +108,17 @@ def test_pieces_cover_whole_words():
             assert b"".join(pieces[j] for j in own[:-1]).decode() == "".join(f" {w}" for w in (text or "").lower().split())
 
 
+def test_every_training_document_trains_the_model(spark):
+    import pyarrow as pa
+
+    texts = [(i, f"w{i} " * (i % 5)) for i in range(300)] + [(None, "no id"), (7, None)]
+    speller = language_model.Speller(language_model.learn_pieces([b"w1"], [1]))
+    model, seen = language_model.fit(spark.createDataFrame(texts, "doc_id long, text string"), speller)
+    ids = [next(speller.read(pa.array([text], pa.string())))[3] for _, text in texts]
+    assert seen == sum(map(len, ids))
+    assert model.score(ids).sum() > language_model.Attention().score(ids).sum()
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(3, 1, 1), (3, 1, 1), (4, 0, 0), (5, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
     for docs in (odd_docs, no_docs):

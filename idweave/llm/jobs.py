@@ -56,7 +56,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is text of benchmark items, and of which."""
     found = decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+                        F.size("close_item_ids").cast("long").alias("n_close_items"),
+                        F.sha2(F.array_join("close_item_ids", ","), 256).alias("close_items_sha256"))
 
 
 def token_record_digests(spark: SparkSession, root: str) -> DataFrame:

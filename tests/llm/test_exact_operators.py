@@ -54,6 +54,22 @@ def test_proximity_finds_terms_in_any_order(spark):
     assert [r["doc_id"] for r in decontamination.proximity_matches(index, anchors, 3).collect()] == [1]
 
 
+def test_edited_passages_are_close(spark):
+    passage = [f"p{i}" for i in range(12)]
+    docs = {
+        1: passage,
+        2: ["new" if i % 5 == 2 else w for i, w in enumerate(passage)],  # no ten words in a row are left
+        3: ["new" if i % 2 else w for i, w in enumerate(passage)],
+        4: [w for p in passage for w in (p, *["far"] * 9)],
+        5: ["p2", "p7"],  # makes the edited words common
+    }
+    rows = decontamination.contamination(
+        spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(passage)), (8, " ".join(passage[:10] + ["unseen"]))], "item_id long, text string")).collect()
+    assert {r["doc_id"]: (r["contaminated"], r["item_ids"], r["close_item_ids"]) for r in rows} == {
+        1: (True, ["7", "8"], []), 2: (False, [], ["7", "8"]), 3: (False, [], []), 4: (False, [], []), 5: (False, [], [])}
+
+
 def test_contamination_of_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "one")], "item_id long, text string")
     assert {r["doc_id"] for r in decontamination.contamination(odd_docs, items).where("contaminated").collect()} == {3}

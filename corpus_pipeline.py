@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from idweave.llm import decontamination, near_duplicates, quality_rules, sentence_pieces, toxicity
 from idweave.llm.jobs import tokenizer_file
-from idweave.session import work_path
+from idweave.session import cut_lineage, work_path
 from idweave.sources.tables import read_table
 
 
@@ -28,9 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of rows that repeat an id, one is kept; of rows without an id, one for each text.
+    """
+    copies = cut_lineage(near_duplicates.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct())
+    repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    alone = docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti")
+    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = alone.unionByName(again).join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return named.unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.llm.text import labelled_sample, words
+from idweave.llm.text import words
 from idweave.session import cut_lineage
 
 BUCKETS = 16_384
@@ -26,7 +26,6 @@ SMOOTHING = 1.0
 MIN_RATIO = -0.1
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-TRUSTED_ROWS = 200_000
 SYMBOLS = r"#*$%&|<>"
 
 
@@ -103,13 +102,12 @@ class QualityRules:
 
 
 def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, min_ratio: float = MIN_RATIO) -> QualityRules:
-    """Count both multinomials over all ``docs``; ``trusted(doc_id)`` must be of bounded size.
+    """Count both multinomials over all ``docs``, one of them over those in ``trusted(doc_id)``.
 
     Each bucket gets ``SMOOTHING`` extra n-grams on either side.  Without
     trusted text every weight is 0 and only the counts decide.
     """
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
     hashed = marked.select(F.col("trusted").isNotNull().alias("trusted"), _hashes(words(F.col("text"))).alias("hashes"))
     grams = hashed.select("trusted", F.explode(_buckets(F.col("hashes"), buckets)).alias("bucket"))
     counts = cut_lineage(grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("good")))
@@ -125,6 +123,5 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, min_ratio:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityRules:
-    """Rules whose trusted text is the documents labelled as good, ``TRUSTED_ROWS`` of them at most."""
-    good = labelled_sample(labels.where(F.col("quality") == 1), "quality", TRUSTED_ROWS)
-    return fit(docs, good)
+    """Rules whose trusted text is all documents labelled as good."""
+    return fit(docs, cut_lineage(labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()))

@@ -36,6 +36,12 @@ def test_quality_rules_keep_good_documents(spark):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_all_good_documents_are_trusted(spark):
+    docs = spark.range(250_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id")).alias("text"))
+    rules = quality_rules.fit_on_labels(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert max(map(abs, rules.weights)) < 1e-9  # trusted and raw text are the same
+
+
 def test_quality_counts_equal_plain_python(spark):
     texts = ["a b c a b c x", "a a a a", "l # 1\nl # 1\n \n \nl # 1", "é|漢 <b>\tz", "a b c d"]
     rows = quality_rules.QualityRules((0.0,) * 4).apply(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.llm import (
-    chat_format, decontamination, language_model, near_duplicates, quality_rules, quality_votes, sentence_pieces,
-    token_records, toxicity, url_filter,
+    chat_format, decontamination, language_model, near_duplicates, packing, quality_rules, quality_votes, resampling,
+    sentence_pieces, token_records, toxicity, url_filter, whitening,
 )
 from idweave.llm.text import fold
 from idweave.llm.url_filter import Rule
-from idweave.session import work_path
+from idweave.session import cut_lineage, work_path
 from idweave.sources.tables import read_table
 
 FOLDS = 5
@@ -97,3 +97,25 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     model = quality_rules.fit_on_labels(docs, read_table(spark, root, "labels"))
     return model.apply(docs).select("doc_id", "quality.*")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading whitened components of every embedding, quantised to 1/1024."""
+    rows = read_table(spark, root, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    quantised = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + F.lit(100_000).cast("long"))
+    return whitening.whiten(rows.select("vec_id", quantised.alias("x")))
+
+
+def target_resample(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and which documents are drawn by it."""
+    scored = resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Which ids of each document lie where in the packed training sequences."""
+    packed = packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+    sequences = cut_lineage(packed.withColumn("sequence_id", F.monotonically_increasing_id()))
+    pieces = sequences.select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    held = F.expr("substring(ids, cast(4 * p.offset + 1 as int), cast(4 * p.length as int))")
+    return pieces.select("p.doc_id", "p.start", "p.length", F.crc32(held).alias("ids_crc32"), "p.doc_tokens", "sequence_id", "p.offset")

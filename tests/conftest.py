@@ -1,11 +1,11 @@
-import os
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA = os.environ["TEST_DATA_DIR"]
+from helpers import root_of
+
 TABLES = [
     "sync_log", "crosswalk_lines", "graph_deltas", "state_log", "binary_records", "graph_edges",
     "visit_facts", "id_spaces", "vendor_codes", "blocklist_entries",
@@ -30,10 +30,6 @@ def spark():
     yield session
 
 
-def root_of(name: str) -> str:
-    return f"{DATA}/{name}"
-
-
 @pytest.fixture(scope="session")
 def duck_for():
     cons = {}

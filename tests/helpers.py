@@ -2,9 +2,15 @@
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 
+def root_of(name: str) -> str:
+    """The folder of one set of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import root_of
+from helpers import root_of
 from idweave.operators import graph, interchange
 from idweave.plans import propagate
 from idweave.sources import binary_log, tables

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import root_of
-from helpers import assert_same, spark_rows
+from helpers import assert_same, root_of, spark_rows
 from idweave.operators.graph import EDGE_COLUMNS
 from idweave.operators.sink import apply_mutations, compact_deltas, plan_mutations
 from idweave.plans import propagate, state_jobs

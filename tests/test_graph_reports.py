@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import root_of
+from helpers import root_of
 from test_brute_force import closure_py, q
 from idweave.operators.interchange import vertex_keys
 from idweave.plans import graph_jobs, interchange_jobs, sync_jobs

@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import root_of
-from helpers import assert_same, duck_rows, spark_rows
+from helpers import assert_same, duck_rows, root_of, spark_rows
 from idweave.plans import crosswalk_jobs, graph_jobs, sink_jobs, state_jobs, sync_jobs
 
 CASES = [

@@ -27,7 +27,6 @@ from idweave.llm.word_tokens import word_tokenizer
 CAPACITY = 2048
 END_ID = 1
 BLOCK_TOKENS = 1 << 21
-BATCH_CHARS = 1 << 20
 PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("offset", pa.int64())])
 SEQUENCES = pa.schema([("ids", pa.binary()), ("n_tokens", pa.int32()), ("pieces", pa.list_(PIECE))])
 SEQUENCE_TYPE = ("ids binary, n_tokens int, pieces array<struct<doc_id: bigint, start: bigint, length: bigint, "
@@ -114,20 +113,6 @@ def as_batch(sequences: list[list[Piece]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, SEQUENCES)
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
-    """The ids and texts of a batch, some texts at a time."""
-    doc_ids, texts, size = [], [], 0
-    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-        doc_ids.append(doc_id)
-        texts.append(text.as_py())
-        size += len(texts[-1])
-        if size >= BATCH_CHARS:
-            yield doc_ids, texts
-            doc_ids, texts, size = [], [], 0
-    if texts:
-        yield doc_ids, texts
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Sequences ``(ids, n_tokens, pieces)`` that hold every id of every document once.
 
@@ -143,14 +128,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         encoder, packer = word_tokenizer(tokenizer_file), HarmonicPacker(capacity)
         ready, waiting = [], 0
         for batch in batches:
-            for doc_ids, texts in _chunks(batch):
-                for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
-                    ready.extend(packer.add(doc_id, ids + end))
-                    waiting += len(ids) // 4 + 1
-                    if waiting >= BLOCK_TOKENS:
-                        ready.extend(packer.fill())
-                        yield as_batch(ready)
-                        ready, waiting = [], 0
+            for doc_id, text in zip(*batch.columns):
+                ids = encoder.encode(text.as_py()) + end
+                ready.extend(packer.add(doc_id.as_py(), ids))
+                waiting += len(ids) // 4
+                if waiting >= BLOCK_TOKENS:
+                    ready.extend(packer.fill())
+                    yield as_batch(ready)
+                    ready, waiting = [], 0
         ready.extend(packer.finish())
         if ready:
             yield as_batch(ready)

@@ -13,11 +13,9 @@ that Spark kept are in the manifest, so a repeated task leaves no double rows.
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,13 +26,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.llm.word_tokens import word_tokenizer
+
 END_ID = 0
-CACHED = 300_000
 BATCH = 500
 MANIFEST = "part int, path string, width int, n_records long, n_tokens long"
-# A space is a safe place to cut unless white space or the end follows it.
-UNSAFE_CUT = re.compile(r" (?=\s|$)")
-WORD_THEN_SIGN = re.compile(r"( ?[^\W\d_]+)([^\w\s'].*)", re.S)
 
 
 class RecordFile(NamedTuple):
@@ -67,40 +63,6 @@ def unframe(stream) -> Iterator[bytes]:
         yield payload
 
 
-class Encoder:
-    """Encodes whole texts with a byte-level BPE file, each distinct word once.
-
-    Its pre-tokenizer never joins a space to what stands before it, nor a letter
-    to a sign after it, so a text is the sum of its parts cut there.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
-
-    def _direct(self, texts: list[str]) -> list[bytes]:
-        kind = "H" if self.width == 2 else "I"
-        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode new parts, those that are a word and punctuation as two."""
-        halves = [m.groups() if (m := WORD_THEN_SIGN.match(p)) else (p,) for p in parts]
-        new = list(set().union(*halves) - self.known.keys())
-        self.known.update(zip(new, self._direct(new)))
-        self.known.update((p, self.known[h[0]] + self.known[h[1]]) for p, h in zip(parts, halves) if len(h) == 2)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, ``width`` bytes apiece."""
-        if len(self.known) > CACHED:
-            self.known.clear()
-        parts = [None if "\0" in t or UNSAFE_CUT.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        self._learn(list(set().union(*(p for p in parts if p is not None)) - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, p)) if p is not None else self._direct([t])[0] for p, t in zip(parts, texts)]
-
-
 def write_records(docs: DataFrame, tokenizer_file: str, folder: str) -> list[RecordFile]:
     """Write every document's ids and an end id to ``folder``, in ascending doc_id over all files.
 
@@ -109,24 +71,24 @@ def write_records(docs: DataFrame, tokenizer_file: str, folder: str) -> list[Rec
     comes first.
     """
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
-        end = END_ID.to_bytes(encoder.width, "little")
+        encoder = word_tokenizer(tokenizer_file)
+        width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        end = END_ID.to_bytes(4, "little")
         fs, base = FileSystem.from_uri(folder)
         fs.create_dir(base, recursive=True)
         part = TaskContext.get().partitionId()
         name, offsets, tokens = f"{base}/{part:06d}-{uuid.uuid4().hex}", [], 0
         with fs.open_output_stream(f"{name}.records") as out:
             for batch in batches:
-                for start in range(0, batch.num_rows, BATCH):
-                    rows = batch.slice(start, BATCH)
-                    for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
-                        offsets.append(out.tell())
-                        tokens += len(ids) // encoder.width + 1
-                        out.write(frame(struct.pack("<q", doc_id) + ids + end))
+                for doc_id, text in zip(*batch.columns):
+                    ids = np.frombuffer(encoder.encode(text.as_py()) + end, dtype="<u4")
+                    offsets.append(out.tell())
+                    tokens += len(ids)
+                    out.write(frame(struct.pack("<q", doc_id.as_py()) + ids.astype(f"<u{width}").tobytes()))
         with fs.open_output_stream(f"{name}.index") as out:
             out.write(np.array(offsets, dtype="<u8").tobytes())
         if offsets:
-            yield pa.RecordBatch.from_pylist([RecordFile(part, f"{name}.records", encoder.width, len(offsets), tokens)._asdict()],
+            yield pa.RecordBatch.from_pylist([RecordFile(part, f"{name}.records", width, len(offsets), tokens)._asdict()],
                                              pa.schema([("part", pa.int32()), ("path", pa.string()), ("width", pa.int32()),
                                                         ("n_records", pa.int64()), ("n_tokens", pa.int64())]))
 

@@ -10,64 +10,61 @@ with two white-space characters in a row, or a NUL, is encoded as it is.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
-# Bytes of known parts and their ids after which the store starts anew.
-STORE_BYTES = 48 << 20
-ENTRY_BYTES = 160  # what Python adds to each entry, about
-BULK = 1000
+# Size of the known parts and their ids after which the store starts anew.
+STORE_BYTES = 160 << 20
+ENTRY_BYTES = 200  # what Python adds to each entry, about
+LATIN = 0x100
 NO_CUT = re.compile(r"\s\s|\0")
 PART = re.compile(r"(\n?)( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-class WordTokenizer:
-    """Encodes texts as little-endian unsigned 32-bit ids, without special tokens added."""
+class WordTokenizer(dict):
+    """The ids of the parts seen so far, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.size = {"": b""}, 0
-
-    def direct(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode " word" parts many at a time, as one text whose pieces are those words."""
-        plain = [w for w in words if w[0] == " " and w[1:].isalpha()]
-        for i in range(0, len(plain), BULK):
-            some = plain[i: i + BULK]
-            found = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            cuts = np.flatnonzero(np.diff(np.array(found.word_ids))) + 1
-            if len(cuts) + 1 == len(some):
-                ids = np.array(found.ids, dtype="<u4").tobytes()
-                edges = [0, *(cuts * 4).tolist(), len(ids)]
-                self.known.update((w, ids[a:b]) for w, a, b in zip(some, edges, edges[1:]))
-        rest = [w for w in words if w not in self.known]
-        self.known.update(zip(rest, self.direct(rest)))
-
-    def _learn(self, parts: set[str]) -> None:
-        split = [(p, m.groups() if (m := PART.fullmatch(p)) else (p,)) for p in parts]
-        self._learn_words([w for w in set().union(*(s for _, s in split)) if w not in self.known])
-        for part, pieces in split:
-            if len(pieces) > 1:
-                self.known[part] = b"".join(map(self.known.__getitem__, pieces))
-            self.size += ENTRY_BYTES + len(part) + len(self.known[part])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.model = self.tokenizer.model
+        # How this tokenizer hands a space and the Latin letters to its model, each by itself.
+        self.spelling = {ord(c): self._spell(c) for c in map(chr, range(LATIN)) if c == " " or c.isalpha()}
+        self.size = 0
+
+    def _spell(self, char: str) -> str:
+        if self.tokenizer.normalizer:
+            char = self.tokenizer.normalizer.normalize_str(char)
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(char))
+
+    def direct(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        split = PART.fullmatch(part)
+        if split and split[2] != part:
+            ids = b"".join(self[p] for p in split.groups() if p)
+        elif split and part.lstrip(" ").isalpha() and ord(max(part)) < LATIN:
+            ids = array("I", [t.id for t in self.model.tokenize(part.translate(self.spelling))]).tobytes()
+        else:
+            ids = self.direct(part)
+        self[part] = ids
+        self.size += ENTRY_BYTES + len(part) + len(ids)
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``, without special tokens added."""
         if self.size > STORE_BYTES:
-            self._forget()
-        parts = [None if NO_CUT.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts]
-        self._learn(set().union(*(p for p in parts if p)) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, p)) if p else self.direct([t])[0] for p, t in zip(parts, texts)]
+            self.clear()
+            self.size = 0
+        if NO_CUT.search(text):
+            return self.direct(text)
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")))
 
 
 @lru_cache(maxsize=2)
 def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
-    """The tokenizer of this Python process, which later tasks find with its known words."""
+    """The tokenizer of this Python process, which later tasks find with its known parts."""
     return WordTokenizer(tokenizer_file)

@@ -10,7 +10,8 @@ from idweave.llm.word_tokens import WordTokenizer
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Made-up texts with what could break encoding part by part.
 TRICKY = ["", " ", "a", "Don't stop. It's 5%, isn't it?\nNo\n\nYes  two spaces", "x²½ é İstanbul (a) [b]--c, d\n", "tab\there\r\nnul\0end",
-          "<|endoftext|> and a<|endoftext|>b", "漢字 かな ελληνικά ΟΔΟΣ. ß ﬁ", "one two one two ,one ,, two.\n.x", "word nbsp   line"]
+          "<|endoftext|> and a<|endoftext|>b", "漢字 かな ελληνικά ΟΔΟΣ. ß ﬁ", "one two one two ,one ,, two.\n.x", "word\u00a0nbsp\u2003 \u2028line"]
+TRICKY.append(" ".join(chr(c) * 2 + chr(c + 1) for c in range(0x21, 0x180)))
 
 
 def file(name):
@@ -22,7 +23,7 @@ def test_parts_give_the_ids_of_whole_texts(name):
     tokenizer = WordTokenizer(file(name))
     expected = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in TRICKY]
     for _ in range(2):  # the second time from the store
-        assert [np.frombuffer(b, "<u4").tolist() for b in tokenizer.encode(TRICKY)] == expected
+        assert [np.frombuffer(b, "<u4").tolist() for b in map(tokenizer.encode, TRICKY)] == expected
         tokenizer.size = 1 << 40  # starts anew at the next call
 
 

@@ -15,7 +15,8 @@ the number of groups guaranteed to agree: then a stronger shared one is left.
 Links are only needed between sets that no other links connect yet.  Passes
 over the shared signatures compare each set with a few others in changing
 orders, then label components; a last pass compares every pair of sets that
-share a signature, are still apart and may be similar by a parity sketch.  So no
+share a signature and are still apart.  Parity sketches rule out most pairs
+before any set is fetched.  So no
 link is lost, and a large group of copies is never expanded into all its pairs.
 """
 
@@ -28,7 +29,7 @@ from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.llm.shingles import mix, shingle_sets
@@ -43,6 +44,7 @@ NEIGHBOURS = (1, 3)
 ORDERS = 8
 SETS_AT_ONCE = 512
 SKETCH_BITS = 512
+SKETCH = [f"s{j}" for j in range(SKETCH_BITS // 64)]
 
 
 @dataclass(frozen=True)
@@ -190,31 +192,32 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             place = batch.column(2).to_numpy()
             wanted = bits.value[place // 32768 + 1, place % 32768 // 8] >> (place % 8).astype(np.uint8) & 1
             rows = batch.filter(pa.array(wanted.astype(bool)))
-            sets = [x.tobytes() for _, x in shingle_sets(rows.column(1))]
-            yield pa.record_batch({"doc": rows.column(0), "features": pa.array(sets, pa.binary())})
+            ids = rows.column(0).to_numpy()
+            sets = shingle_sets(rows.column(1))
+            while some := list(islice(sets, SETS_AT_ONCE)):
+                offsets = np.cumsum([0] + [len(x) for _, x in some], dtype=np.int32)
+                features = pa.ListArray.from_arrays(offsets, np.concatenate([x for _, x in some]).view(np.int64))
+                yield pa.record_batch({"doc": ids[[i for i, _ in some]], "features": features})
 
     placed = docs.select("doc", "text", F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS)).alias("place"))
-    return placed.mapInArrow(features, "doc long, features binary").join(ids, "doc", "left_semi")
+    return placed.mapInArrow(features, "doc long, features array<long>").join(ids, "doc", "left_semi")
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        a, b = batch.column("a_features"), batch.column("b_features")
-        keep = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.concatenate((x, y))
-            both.sort(kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * common >= PERCENT * (len(both) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _may_link() -> Column:
+    """Whether two joined rows ``l`` and ``r`` of sizes and sketches can be similar enough.
+
+    Bits that differ between two parity sketches never outnumber the elements that differ.
+    """
+    apart = sum((F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}"))) for c in SKETCH), F.lit(0))
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("l.n_shingles") + F.col("r.n_shingles"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough."""
-    rows = pairs.join(sets.select(F.col("doc").alias("a"), F.col("features").alias("a_features")), "a")
-    rows = rows.join(sets.select(F.col("doc").alias("b"), F.col("features").alias("b_features")), "b")
-    return rows.select("a", "b", "a_features", "b_features").mapInArrow(_linked, "a long, b long")
+    """The pairs ``(a, b)`` that are similar enough.  Rows are compared one by one, so long sets need no large batches."""
+    rows = pairs.join(sets.select(F.col("doc").alias("a"), F.col("features").alias("x")), "a")
+    rows = rows.join(sets.select(F.col("doc").alias("b"), F.col("features").alias("y")), "b")
+    rows = rows.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common"))
+    return rows.where((100 + PERCENT) * F.col("common") >= PERCENT * F.col("total")).select("a", "b")
 
 
 def _labelled(shared: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -238,8 +241,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     get a null component; a repeated id gives one row per copy.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    sketch = [f"s{j}" for j in range(SKETCH_BITS // 64)]
-    sized = cut_lineage(docs.mapInArrow(_set_rows, ", ".join(f"{c} long" for c in ("doc", "n_shingles", "digest", *sketch))))
+    sized = cut_lineage(docs.mapInArrow(_set_rows, ", ".join(f"{c} long" for c in ("doc", "n_shingles", "digest", *SKETCH))))
     known = docs.where(F.col("doc").isNotNull())
     groups = sized.where("n_shingles > 0 and doc is not null").groupBy("digest", "n_shingles").agg(F.min("doc").alias("same"))
     copies = cut_lineage(sized.join(groups, ["digest", "n_shingles"]).where(F.col("doc") != F.col("same")).select("doc", "same"))
@@ -247,6 +249,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = rows.mapInArrow(_shared, "sig long, doc long").join(copies, "doc", "left")
     shared = cut_lineage(shared.select("sig", F.coalesce("same", "doc").alias("doc")).distinct())
 
+    sketches = cut_lineage(sized.select("doc", "n_shingles", *SKETCH).where(F.col("doc").isNotNull()).dropDuplicates(["doc"]))
+    left, right = sketches.alias("l"), sketches.alias("r")
     links, tried = None, None
     for width in (*NEIGHBOURS, None):
         labelled = _labelled(shared, links)
@@ -255,17 +259,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             near = [F.struct(F.lag("doc", i).over(order).alias("other"), F.lag("part", i).over(order).alias("other_part"))
                     for i in range(1, width + 1)]
             apart = labelled.select("doc", "part", F.array(*near).alias("near")).select("doc", "part", F.inline("near")).where("part != other_part")
-            pairs = apart.select(*_pairs("doc", "other"))
+            pairs = apart.select(*_pairs("doc", "other")).distinct()
+            pairs = pairs.join(left, F.col("a") == F.col("l.doc")).join(right, F.col("b") == F.col("r.doc")).where(_may_link()).select("a", "b")
         else:
             mixed = labelled.groupBy("sig").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-            sides = labelled.join(mixed.select("sig"), "sig", "left_semi").join(sized.drop("digest").dropDuplicates(["doc"]), "doc")
-            left, right = sides.alias("l"), sides.alias("r")
-            # Bits that differ between two parity sketches never outnumber the elements that differ.
-            apart = sum((F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}"))) for c in sketch), F.lit(0))
-            may_link = (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("l.n_shingles") + F.col("r.n_shingles"))
-            pairs = left.join(right, (F.col("l.sig") == F.col("r.sig")) & (F.col("l.part") < F.col("r.part")) & may_link)
-            pairs = pairs.select(*_pairs("l.doc", "r.doc"))
-        pairs = pairs.distinct()
+            sides = labelled.join(mixed.select("sig"), "sig", "left_semi").join(sketches, "doc")
+            same_sig = (F.col("l.sig") == F.col("r.sig")) & (F.col("l.part") < F.col("r.part"))
+            pairs = sides.alias("l").join(sides.alias("r"), same_sig & _may_link())
+            pairs = pairs.select(*_pairs("l.doc", "r.doc")).distinct()
         pairs, found = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         if not found["rows"]:
             continue

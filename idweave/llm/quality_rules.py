@@ -107,7 +107,9 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, min_ratio:
     Each bucket gets ``SMOOTHING`` extra n-grams on either side.  Without
     trusted text every weight is 0 and only the counts decide.
     """
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
+    # Merged at every size: trusted ids grow with the corpus, so a broadcast would fit small ones only.
+    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)).hint("merge")
+    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     hashed = marked.select(F.col("trusted").isNotNull().alias("trusted"), _hashes(words(F.col("text"))).alias("hashes"))
     grams = hashed.select("trusted", F.explode(_buckets(F.col("hashes"), buckets)).alias("bucket"))
     counts = cut_lineage(grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("good")))

@@ -367,7 +367,8 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     counts = cut_lineage(word_counts(training))
     tokens, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    # Written first: collected at once, the driver would merge the top rows of every task.
+    frequent = cut_lineage(counts.orderBy(F.desc("n"), "word").limit(FREQUENT)).toPandas().sort_values("word")
     known, known_n = frequent["word"].to_numpy(dtype=np.int64), np.log10(frequent["n"].to_numpy(dtype=float) + SMOOTHING)
     speller = Speller(learn_pieces([bytes(w) for w in frequent["spelled"]], frequent["n"].to_numpy()))
     model, _ = fit(training, speller, min(MOST_PASSES, -(-LEAST_WORDS // max(1, tokens))))

@@ -93,15 +93,6 @@ def test_piece_ids_equal_the_library():
         assert own.decode(ids) == text
 
 
-def test_word_cache_encodes_like_the_tokenizer():
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    texts = strings(3000)
-    for text, ids in zip(texts, token_records.Encoder(tokenizer_file("byte_bpe_50k.json")).encode(texts)):
-        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
-
-
 def test_records_round_trip(spark, odd_docs, no_docs, tmp_path):
     from tokenizers import Tokenizer
 

@@ -44,6 +44,7 @@ NEIGHBOURS = (1, 3)
 ORDERS = 8
 SETS_AT_ONCE = 512
 SKETCH_BITS = 512
+WIDE_SKETCH_BITS = 16_384  # tells sets of many thousand elements apart
 SKETCH = [f"s{j}" for j in range(SKETCH_BITS // 64)]
 
 
@@ -143,13 +144,18 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"sig": made.view(np.int64), "doc": ids[[i for i, _ in some]][owners]})
 
 
+def _parity(features: np.ndarray, bits: int) -> np.ndarray:
+    """Per place of a sketch, whether an odd number of the features fall there."""
+    return np.bincount((features % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+
+
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         size, digest = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
         odd = np.zeros((batch.num_rows, SKETCH_BITS), dtype=np.uint8)
         for i, features in shingle_sets(batch.column(1)):
             size[i], digest[i] = len(features), mix(features).sum(dtype=np.uint64)
-            odd[i] = np.bincount((features % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+            odd[i] = _parity(features, SKETCH_BITS)
         sketch = np.packbits(odd, axis=1).view(np.int64)
         yield pa.record_batch({"doc": batch.column(0), "n_shingles": size, "digest": digest.view(np.int64)}
                               | {f"s{j}": sketch[:, j] for j in range(SKETCH_BITS // 64)})
@@ -183,8 +189,11 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return bits
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(doc, features)`` of the documents in ``ids``, found without shuffling texts."""
+def _sets_of(docs: DataFrame, ids: DataFrame, sketch_bits: int | None) -> DataFrame:
+    """``(doc, features)`` of the documents in ``ids``, found without shuffling texts.
+
+    With ``sketch_bits``, ``features`` is the set's parity sketch of that size instead.
+    """
     bits = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +203,8 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             rows = batch.filter(pa.array(wanted.astype(bool)))
             ids = rows.column(0).to_numpy()
             sets = shingle_sets(rows.column(1))
+            if sketch_bits:
+                sets = ((i, np.packbits(_parity(x, sketch_bits).astype(bool)).view(np.int64)) for i, x in sets)
             while some := list(islice(sets, SETS_AT_ONCE)):
                 offsets = np.cumsum([0] + [len(x) for _, x in some], dtype=np.int32)
                 features = pa.ListArray.from_arrays(offsets, np.concatenate([x for _, x in some]).view(np.int64))
@@ -203,21 +214,34 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return placed.mapInArrow(features, "doc long, features array<long>").join(ids, "doc", "left_semi")
 
 
-def _may_link() -> Column:
-    """Whether two joined rows ``l`` and ``r`` of sizes and sketches can be similar enough.
+def _few_apart(apart: Column, total: Column) -> Column:
+    """Whether sets of ``total`` elements together can be similar enough when ``apart`` bits of their parity sketches differ.
 
-    Bits that differ between two parity sketches never outnumber the elements that differ.
+    Those bits never outnumber the elements that differ.
     """
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * total
+
+
+def _may_link() -> Column:
+    """Whether two joined rows ``l`` and ``r`` of sizes and short sketches can be similar enough."""
     apart = sum((F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}"))) for c in SKETCH), F.lit(0))
-    return (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("l.n_shingles") + F.col("r.n_shingles"))
+    return _few_apart(apart, F.col("l.n_shingles") + F.col("r.n_shingles"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough.  Rows are compared one by one, so long sets need no large batches."""
+def _compared(pairs: DataFrame, docs: DataFrame, sketch_bits: int | None) -> DataFrame:
+    """The pairs ``(a, b, total)`` that are similar enough, or with ``sketch_bits`` may be so.
+
+    Rows are compared one by one, so long sets need no large batches.
+    """
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), sketch_bits)
     rows = pairs.join(sets.select(F.col("doc").alias("a"), F.col("features").alias("x")), "a")
     rows = rows.join(sets.select(F.col("doc").alias("b"), F.col("features").alias("y")), "b")
-    rows = rows.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common"))
-    return rows.where((100 + PERCENT) * F.col("common") >= PERCENT * F.col("total")).select("a", "b")
+    if sketch_bits:
+        differing = F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        similar = _few_apart(F.aggregate(differing, F.lit(0), lambda n, m: n + m), F.col("total"))
+    else:
+        similar = (100 + PERCENT) * F.size(F.array_intersect("x", "y")) >= PERCENT * F.col("total")
+    return cut_lineage(rows.where(similar).select("a", "b", "total"))
 
 
 def _labelled(shared: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -260,18 +284,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     for i in range(1, width + 1)]
             apart = labelled.select("doc", "part", F.array(*near).alias("near")).select("doc", "part", F.inline("near")).where("part != other_part")
             pairs = apart.select(*_pairs("doc", "other")).distinct()
-            pairs = pairs.join(left, F.col("a") == F.col("l.doc")).join(right, F.col("b") == F.col("r.doc")).where(_may_link()).select("a", "b")
+            pairs = pairs.join(left, F.col("a") == F.col("l.doc")).join(right, F.col("b") == F.col("r.doc")).where(_may_link())
+            pairs = pairs.select("a", "b", (F.col("l.n_shingles") + F.col("r.n_shingles")).alias("total"))
         else:
             mixed = labelled.groupBy("sig").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
             sides = labelled.join(mixed.select("sig"), "sig", "left_semi").join(sketches, "doc")
             same_sig = (F.col("l.sig") == F.col("r.sig")) & (F.col("l.part") < F.col("r.part"))
             pairs = sides.alias("l").join(sides.alias("r"), same_sig & _may_link())
-            pairs = pairs.select(*_pairs("l.doc", "r.doc")).distinct()
+            pairs = pairs.select(*_pairs("l.doc", "r.doc"), (F.col("l.n_shingles") + F.col("r.n_shingles")).alias("total")).distinct()
         pairs, found = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         if not found["rows"]:
             continue
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        new = cut_lineage(_verified(pairs, _sets_of(known, ids)))
+        new = _compared(_compared(pairs, known, WIDE_SKETCH_BITS), known, None)
         links = new if links is None else links.unionByName(new)
         tried = pairs if tried is None else tried.unionByName(pairs)
 

@@ -80,11 +80,13 @@ def drop_blocked_vertices(deltas: DataFrame, blocked: DataFrame) -> DataFrame:
 def novel_edges(adds: DataFrame, state: DataFrame) -> DataFrame:
     """Adds that are new, or strictly more probable than the stored edge.
 
-    A tie is not novel, whatever its ts or vendor.  Each add is judged
-    against the stored state alone.
+    A tie is not novel, whatever its ts or vendor, and an add without p8 is
+    novel only where no edge is stored.  Each add is judged against the stored
+    state alone.
     """
     s = state.select(F.col("src").alias("_s"), F.col("dst").alias("_d"), F.col("p8").alias("_p"))
-    cond = (adds["src"] == s["_s"]) & (adds["dst"] == s["_d"]) & (s["_p"] >= adds["p8"])
+    weaker = F.coalesce(s["_p"] >= adds["p8"], F.lit(True))
+    cond = (adds["src"] == s["_s"]) & (adds["dst"] == s["_d"]) & weaker
     return adds.join(s, cond, "left_anti")
 
 
@@ -225,18 +227,53 @@ def _closure_rounds(direct: DataFrame, min_probability: float, max_rounds: int |
     return state
 
 
+CERTAIN = 255
+
+
+def _certain_groups(direct: DataFrame) -> DataFrame:
+    """``(vertex, root)`` of the components that edges certain in both directions make."""
+    certain = direct.where((F.col("p8") == CERTAIN) & (F.col("src") != F.col("dst")))
+    back = certain.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = certain.select("src", "dst").where("src < dst").join(back, ["src", "dst"], "left_semi")
+    return connected_roots(mutual.select(F.col("src").alias("u"), F.col("dst").alias("v")))
+
+
 def closure(edges: DataFrame, min_probability: float = 0.75, max_rounds: int = 64) -> DataFrame:
     """Every pair whose best inferred probability meets the threshold, to a fixpoint.
 
     Direct edges keep their p8 with no threshold; derived pairs take the
     highest p8 reached, quantised at every step.  Raises
     :class:`RoundLimitExceeded` instead of returning a partial result.
+
+    Multiplying by a certain edge changes no probability.  So the vertices of a
+    component of mutually certain edges share all their outgoing edges, and the
+    component is closed as one vertex; its pairs are written out at the end.
+    Only uncertain links go through the rounds, and no cluster of certain ones
+    is joined with itself more than once.
     """
-    direct = edges.groupBy("src", "dst").agg(F.max("p8").alias("p8")).select(
-        "src", "dst", "p8", F.lit(None).cast("int").alias("vendor"), F.lit(None).cast("bigint").alias("ts")
-    )
-    state = _closure_rounds(direct, min_probability, max_rounds, raise_on_limit=True)
-    return state.where(F.col("src") != F.col("dst")).select("src", "dst", "p8")
+    direct = cut_lineage(edges.groupBy("src", "dst").agg(F.max("p8").alias("p8")))
+    members = cut_lineage(_certain_groups(direct))
+    small = direct.where(meets(F.col("p8"), min_probability))
+    for end in ("src", "dst"):
+        small = small.join(members.select(F.col("vertex").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    small = small.groupBy(F.coalesce("src_root", "src").alias("src"), F.coalesce("dst_root", "dst").alias("dst")).agg(F.max("p8").alias("p8"))
+    small = small.select("src", "dst", "p8", F.lit(None).cast("int").alias("vendor"), F.lit(None).cast("bigint").alias("ts"))
+    closed = _closure_rounds(small, min_probability, max_rounds, raise_on_limit=True).select("src", "dst", "p8")
+
+    # A group's links hold in both directions for all its members.  What points to a group
+    # from a single vertex may be a direct edge to one member only, so the link back decides.
+    for end in ("src", "dst"):
+        group = members.groupBy("root").agg(F.lit(True).alias(f"{end}_is_group")).withColumnRenamed("root", end)
+        closed = closed.join(group, end, "left")
+    from_group, to_group = F.col("src_is_group").isNotNull(), F.col("dst_is_group").isNotNull()
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    there = F.struct("src", "dst")
+    pairs = closed.where(from_group | ~to_group).select(
+        F.inline(F.when(from_group & ~to_group, F.array(there, back)).otherwise(F.array(there))), "p8")
+    for end in ("src", "dst"):
+        named = members.select(F.col("root").alias(end), F.col("vertex").alias(f"{end}_member"))
+        pairs = pairs.join(named, end, "left").withColumn(end, F.coalesce(f"{end}_member", end)).drop(f"{end}_member")
+    return pairs.unionByName(direct).where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.max("p8").alias("p8"))
 
 
 def closure_capped(edges: DataFrame, min_probability: float = 0.75, max_iter: int = 3) -> DataFrame:

@@ -403,6 +403,7 @@ class CrosswalkLoad(NamedTuple):
     rejects: DataFrame  # line_id, file_name, line_no, line, reason
     report: DataFrame  # outcome, lines, messages
     annotated: DataFrame
+    load_ts: int
 
 
 def crosswalk_to_deltas(
@@ -421,7 +422,24 @@ def crosswalk_to_deltas(
     accepted = ann.filter(F.col("outcome") == "accepted").withColumn("p8", quantise(F.col("p")))
     deltas = link_deltas(accepted, "left_vertex", "right_vertex", F.col("p8"), F.lit(vendor), F.lit(load_ts), keep=["line_id"])
     rejects = ann.filter(F.col("outcome") == "invalid").select("line_id", "file_name", "line_no", "line", "reason")
-    return CrosswalkLoad(deltas, rejects, load_report(ann), ann)
+    return CrosswalkLoad(deltas, rejects, load_report(ann), ann, load_ts)
+
+
+def load_rows(annotated: DataFrame, vendor: int, load_ts: int) -> DataFrame:
+    """Two ``delta`` rows for each accepted line and a ``reject`` row for each invalid one."""
+    def row(kind: str, src, dst, reason) -> Column:
+        delta = kind == "delta"
+        return F.struct(
+            F.lit(kind).alias("kind"), F.lit("add" if delta else None).cast("string").alias("op"),
+            src.cast("string").alias("src"), dst.cast("string").alias("dst"),
+            (quantise(F.col("p")) if delta else F.lit(None)).cast("int").alias("p8"),
+            F.lit(vendor if delta else None).cast("int").alias("vendor"), F.lit(load_ts if delta else None).cast("bigint").alias("ts"),
+            F.lit(1 if delta else None).cast("int").alias("iter"), reason.cast("string").alias("reason"))
+
+    none, left, right = F.lit(None), F.col("left_vertex"), F.col("right_vertex")
+    both = F.array(row("delta", left, right, none), row("delta", right, left, none))
+    made = F.when(F.col("outcome") == "accepted", both).when(F.col("outcome") == "invalid", F.array(row("reject", none, none, F.col("reason"))))
+    return annotated.select("line_id", "file_name", "line_no", "line", F.inline(made))
 
 
 def load_report(annotated: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ against the id space registry, so a load is one narrow pass over the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.operators import ingest
@@ -15,11 +15,14 @@ from idweave.operators.ordering import global_position
 from idweave.session import work_path
 from idweave.sources import delta_log, tables
 from idweave.sources.crosswalk import read_crosswalk as scan_lines
+from idweave.sources.text_files import read_text_folder
 
 # Load time stamped on every edge of a file load (2026-04-01T00:00:00Z, epoch ms).
 # A load must carry one explicit time; it is a parameter of every load job.
 DEFAULT_LOAD_TS = 1775001600000
 
+OUTCOMES = ("accepted", "ignored", "invalid")
+
 # Messages already produced before the restart in the resume job.
 DEFAULT_SKIP_MESSAGES = 1000
 
@@ -50,9 +53,7 @@ def type_crosswalk_ids(spark: SparkSession, root: str, mobile_space: str = "*")
 def make_edges(spark: SparkSession, root: str, vendor_name: str = "CW", ts: int = DEFAULT_LOAD_TS) -> DataFrame:
     """Edges from typed and scored pairs; unknown vendors and bad probabilities are rejected."""
     ann = _annotated(spark, root)
-    pairs = ingest.type_crosswalk_ids(ann).join(
-        ann.filter("scored").select("line_id", "p"), "line_id"
-    )
+    pairs = ann.where("typed and scored").select("line_id", F.col("left_vertex").alias("src"), F.col("right_vertex").alias("dst"), "p")
     return ingest.make_edges(pairs, tables.vendors(spark, root), vendor_name, ts).edges
 
 
@@ -61,23 +62,33 @@ def crosswalk_deltas(spark: SparkSession, root: str, load_ts: int = DEFAULT_LOAD
 
 
 def run_crosswalk_load(load: ingest.CrosswalkLoad, out: str, batch_id: int = 0) -> None:
-    """Write a load in one pass: deltas to ``out/kind=delta/batch_id=N`` (the delta log),
-    invalid lines to ``out/kind=reject``; then the small outcome report to ``out/report``."""
-    rows = _load_rows(load)
-    delta_log.write_batches(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, ("kind", "batch_id"))
-    load.report.write.mode("overwrite").parquet(f"{out}/report")
+    """Write a load in one pass over its lines: deltas to ``out/rows/kind=delta/batch_id=N``
+    (the delta log), invalid lines to ``out/rows/kind=reject`` and the outcome report to ``out/report``."""
+    counts = Observation("crosswalk_load")
+    seen = load.annotated.observe(counts, *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
+    rows = ingest.load_rows(seen, ingest.VENDOR_CROSSWALK, load.load_ts)
+    delta_log.write_batches(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out}/rows", ("kind", "batch_id"))
+    report = [(o, n, 2 * n if o == "accepted" else 0) for o in OUTCOMES if (n := counts.get.get(o))]
+    spark = load.annotated.sparkSession
+    spark.createDataFrame(report, "outcome string, lines bigint, messages bigint").write.mode("overwrite").parquet(f"{out}/report")
+
+
+def load_files(spark: SparkSession, folder: str, registry: DataFrame, out: str, load_ts: int = DEFAULT_LOAD_TS,
+               min_probability: float = 0.75, mobile_space: str = "*") -> DataFrame:
+    """Load every partner file below ``folder``, plain or compressed; returns the deltas with their file's name.
+
+    ``out`` receives what :func:`run_crosswalk_load` writes, and damaged files with the reason under ``out/damaged``.
+    """
+    found = read_text_folder(spark, folder)
+    run_crosswalk_load(ingest.crosswalk_to_deltas(found.lines, registry, load_ts, min_probability, mobile_space), out)
+    found.damaged.write.mode("overwrite").parquet(f"{out}/damaged")
+    return read_deltas(spark, out)
 
 
-def _load_rows(load: ingest.CrosswalkLoad) -> DataFrame:
-    d = load.deltas.select(F.lit("delta").alias("kind"), "line_id", "op", "src", "dst", "p8", "vendor", "ts", "iter",
-                           F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
-                           F.lit(None).cast("string").alias("line"), F.lit(None).cast("string").alias("reason"))
-    r = load.rejects.select(F.lit("reject").alias("kind"), "line_id", F.lit(None).cast("string").alias("op"),
-                            F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
-                            F.lit(None).cast("int").alias("p8"), F.lit(None).cast("int").alias("vendor"),
-                            F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("int").alias("iter"),
-                            "file_name", "line_no", "line", "reason")
-    return d.unionByName(r)
+def read_deltas(spark: SparkSession, out: str) -> DataFrame:
+    """The deltas that a load wrote under ``out``."""
+    schema = "line_id bigint, file_name string, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int, kind string, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{out}/rows").where("kind = 'delta'").drop("kind")
 
 
 def crosswalk_load(spark: SparkSession, root: str, load_ts: int = DEFAULT_LOAD_TS, min_probability: float = 0.75, mobile_space: str = "*") -> DataFrame:
@@ -86,7 +97,7 @@ def crosswalk_load(spark: SparkSession, root: str, load_ts: int = DEFAULT_LOAD_T
     load = crosswalk_deltas(spark, root, load_ts, min_probability, mobile_space)
     out = work_path(spark, "crosswalk_load")
     run_crosswalk_load(load, out)
-    return spark.read.parquet(f"{out}/kind=delta").select("line_id", "op", "src", "dst", "p8", "vendor", "ts", "iter")
+    return read_deltas(spark, out).select("line_id", "op", "src", "dst", "p8", "vendor", "ts", "iter")
 
 
 def crosswalk_load_report(spark: SparkSession, root: str, min_probability: float = 0.75, mobile_space: str = "*") -> DataFrame:

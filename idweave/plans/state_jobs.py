@@ -122,12 +122,17 @@ class PropagationRun:
 
 
 def run_propagation(spark: SparkSession, state: DataFrame, blocked: DataFrame, deltas: DataFrame, out: str,
-                    params: propagate.Params = propagate.Params(), seq_base: int = 0, stats: bool = True) -> PropagationRun:
+                    params: propagate.Params = propagate.Params(), seq_base: int = 0, stats: bool = True,
+                    net: bool = False) -> PropagationRun:
     """Apply every batch of ``deltas`` to ``state`` and write the final state, the published
-    deltas (partitioned by batch), the changelog records, blocked vertices and round counters."""
+    deltas (partitioned by batch), the changelog records, blocked vertices and round counters.
+
+    With ``net``, the published deltas are each batch's net changes.
+    """
     prop = propagate.propagate_batches(state, blocked, deltas, params)
     prop.state.write.parquet(f"{out}/state")
-    delta_log.write_batches(prop.published_deltas().select(*delta_log.LOG_COLUMNS), f"{out}/deltas")
+    published = prop.net_changes() if net else prop.published_deltas()
+    delta_log.write_batches(published.select(*delta_log.LOG_COLUMNS), f"{out}/deltas")
     prop.changelog(seq_base).write.parquet(f"{out}/changelog")
     prop.blocked.write.parquet(f"{out}/blocked")
     if stats:
@@ -234,7 +239,7 @@ NOVEL_EDGES_SQL = f"""
 WITH {_LATEST_SQL}
 SELECT seq FROM graph_deltas d
 WHERE d.op = 'add' AND d.src <> d.dst
-  AND NOT EXISTS (SELECT 1 FROM restored r WHERE r.src = d.src AND r.dst = d.dst AND r.p8 >= d.p8)
+  AND NOT EXISTS (SELECT 1 FROM restored r WHERE r.src = d.src AND r.dst = d.dst AND coalesce(r.p8 >= d.p8, true))
 """
 
 EXCHANGE_NEIGHBORS_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idweave.operators import ingest
-from idweave.plans.crosswalk_jobs import DEFAULT_LOAD_TS, _load_rows
+from idweave.plans.crosswalk_jobs import DEFAULT_LOAD_TS
 from idweave.session import work_path
 from idweave.sources import tables
 from idweave.streaming.runner import run_until_caught_up, write_epoch
@@ -40,7 +40,7 @@ class CrosswalkStream:
 
         def handle(batch: DataFrame, epoch: int) -> None:
             load = ingest.crosswalk_to_deltas(batch, registry, load_ts, min_probability, mobile_space)
-            write_epoch(_load_rows(load), rows_path, epoch, ("kind",))
+            write_epoch(ingest.load_rows(load.annotated, ingest.VENDOR_CROSSWALK, load_ts), rows_path, epoch, ("kind",))
             write_epoch(load.report, report_path, epoch)
 
         try:

@@ -59,6 +59,19 @@ def test_closure_matches_plain_python(spark):
         assert got == closure_py(edges, 0.75)
 
 
+def test_closure_of_one_way_edges_loops_and_certain_groups(spark):
+    for seed in range(6):
+        rnd, edges = random.Random(seed), {}
+        for _ in range(26):
+            a, b = rnd.choices(range(13), k=2)
+            p = rnd.choice([255, 255, 255, 250, 230, 200, 192, 150])
+            edges[f"{a}:r", f"{b}:r"] = p
+            if rnd.random() < 0.6:
+                edges[f"{b}:r", f"{a}:r"] = p if rnd.random() < 0.8 else 220
+        df = spark.createDataFrame([(s, d, p, 250, 1) for (s, d), p in edges.items()], "src string, dst string, p8 int, vendor int, ts bigint")
+        assert {(r.src, r.dst): r.p8 for r in graph.closure(df, 0.75).collect()} == closure_py(edges, 0.75), seed
+
+
 def propagate_py(batches, thr=0.75, max_iter=3, max_edges=99, state=(), blocked=(), counters=None):
     """Batch-at-a-time rule, one round per iteration, on plain dicts.
 

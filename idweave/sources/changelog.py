@@ -32,6 +32,7 @@ CHANGELOG_SCHEMA = T.StructType(
 )
 HUB = "hub"
 EXPIRED = "expired"
+FORGOTTEN = "forgotten"
 
 
 class RestoredState(NamedTuple):

@@ -70,8 +70,8 @@ class QualityRules:
     weights: tuple[float, ...]
     min_ratio: float = MIN_RATIO
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a struct column ``quality`` (replaced if present).
+    def apply(self, docs: DataFrame, name: str = "quality") -> DataFrame:
+        """``docs`` with a struct column ``name`` (replaced if present).
 
         Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
         ``n_repeat_words``, ``base_failed``, ``ratio`` (0.0 without words) and
@@ -80,7 +80,7 @@ class QualityRules:
         text = F.coalesce(F.col("text"), F.lit(""))
         lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x, F.lit(" \t\x0b\x0c\r")) != "")
         weights = F.lit(np.array(self.weights))
-        keep = [c for c in docs.columns if c.lower() != "quality"]
+        keep = [c for c in docs.columns if c.lower() != name.lower()]
         # Arrays that are read more than once are columns of their own, so they are made once.
         own = {name: max(docs.columns, key=len) + f"_{name}" for name in ("words", "hashes", "windows", "ordered")}
         text_words, hashes, windows, ordered = (F.col(f"`{c}`") for c in own.values())
@@ -94,18 +94,19 @@ class QualityRules:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _words_covered(ordered).alias("n_repeat_words"),
             F.when(F.size(hashes) == 0, F.lit(0.0)).otherwise(total / (2 * F.size(hashes) - 1)).alias("ratio"),
-        ))).alias("quality"))  # a filter on the result stays above the one-row explode, and costs nothing again
-        n, repeated, ratio = F.col("quality.n_words"), F.col("quality.n_repeat_words"), F.col("quality.ratio")
+        ))).alias(name))  # a filter on the result stays above the one-row explode, and costs nothing again
+        n, repeated, ratio = (F.col(f"`{name}`.{field}") for field in ("n_words", "n_repeat_words", "ratio"))
         failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-        return rows.withColumn("quality", F.struct(
-            "quality.*", failed.alias("base_failed"), (~failed & (ratio >= self.min_ratio)).alias("kept")))
+        return rows.withColumn(name, F.struct(
+            f"`{name}`.*", failed.alias("base_failed"), (~failed & (ratio >= self.min_ratio)).alias("kept")))
 
 
 def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, min_ratio: float = MIN_RATIO) -> QualityRules:
     """Count both multinomials over all ``docs``, one of them over those in ``trusted(doc_id)``.
 
-    Each bucket gets ``SMOOTHING`` extra n-grams on either side.  Without
-    trusted text every weight is 0 and only the counts decide.
+    Each bucket gets ``SMOOTHING`` extra raw n-grams and their share of trusted
+    ones, so what a small corpus hardly holds weighs nothing.  Without trusted
+    text every weight is 0 and only the counts decide.
     """
     # Merged at every size: trusted ids grow with the corpus, so a broadcast would fit small ones only.
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)).hint("merge")
@@ -116,8 +117,8 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, min_ratio:
     raw, good = counts.agg(F.sum("raw"), F.sum("good")).first()
     if not good:
         return QualityRules((0.0,) * buckets, min_ratio)
-    shift = F.log(F.lit((raw + SMOOTHING * buckets) / (good + SMOOTHING * buckets)))
-    ratio = F.log((F.col("good") + SMOOTHING) / (F.col("raw") + SMOOTHING)) + shift
+    share = good / raw
+    ratio = F.log((F.col("good") + SMOOTHING * share) / (F.col("raw") + SMOOTHING) / share)
     weights = [0.0] * buckets
     for bucket, weight in counts.select("bucket", ratio).collect():  # one row a bucket
         weights[bucket] = weight

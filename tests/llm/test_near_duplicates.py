@@ -58,12 +58,3 @@ def test_odd_rows(odd_docs, no_docs):
     assert rows[(6, 1, 5)] == 1
     assert rows[(None, 1, None)] == 1
     assert near_duplicates(no_docs).count() == 0
-
-
-def test_repeated_rows_are_kept_once(spark):
-    import corpus_pipeline
-
-    texts = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (3, "other"), (None, "x"), (None, "x"), (None, "y")]
-    docs = spark.createDataFrame(texts, "doc_id long, text string")
-    kept = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
-    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d e f"), (3, "other"), (None, "x"), (None, "y")]

@@ -11,6 +11,7 @@ from idweave.plans import sync_jobs
 from idweave.plans.graph_jobs import edges_table
 from idweave.session import work_path
 from idweave.sources import delta_log, tables
+from idweave.sources.bucketed_table import BucketedTable
 from idweave.streaming.sink_stream import ServingSink
 from idweave.streaming.sync_stream import SyncStream
 
@@ -49,7 +50,7 @@ def test_serving_sink_in_batches_equals_one_pass(spark):
     delta_log.write_batches(deltas.where(F.col("batch_id") == 0).select(*delta_log.LOG_COLUMNS), log)  # a rewritten batch
     sink.run(log, base)
     want = apply_mutations(base, plan_mutations(compact_deltas(deltas)))
-    assert_same(spark_rows(sink.table(base).select(*EDGE_COLUMNS)), spark_rows(want))
+    assert_same(spark_rows(sink.table().select(*EDGE_COLUMNS)), spark_rows(want))
 
 
 def test_split_and_late_batches_are_applied(spark):
@@ -64,10 +65,27 @@ def test_split_and_late_batches_are_applied(spark):
     for seq in (1, 2, 3, 1):
         deltas.where(F.col("seq") == seq).write.mode("append").parquet(landing)
         sink.run(landing, base)
-    assert {(r.src, r.p8) for r in sink.table(base).collect()} == {(v, p8) for _, _, v, p8 in rows}
+    assert {(r.src, r.p8) for r in sink.table().collect()} == {(v, p8) for _, _, v, p8 in rows}
     assert sum(r.deltas for r in sink.stats().collect()) == 3
 
 
+def test_a_small_change_rewrites_its_buckets_only(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "table"), buckets=16)
+    edges = spark.createDataFrame([(f"{i}:d", "x:d", 200, 250, 1) for i in range(200)], "src string, dst string, p8 int, vendor int, ts bigint")
+    table.change(edges, 0, lambda _, new: new)
+    before = table.versions()
+    changes = spark.createDataFrame([(0, 1, "delete_vertex", "7:d", None, None, None, None), (0, 2, "put", "new:d", "y:d", 255, 250, 2)],
+                                    "batch_id bigint, seq bigint, op string, src string, dst string, p8 int, vendor int, ts bigint")
+    for _ in range(2):  # a replay gives the same
+        table.change(changes, 1, apply_mutations)
+        assert len(before) == 16 and sum(v == 1 for v in table.versions().values()) <= 2
+        rows = {r.src for r in table.read().collect()}
+        assert rows == {f"{i}:d" for i in range(200) if i != 7} | {"new:d"}
+    emptied = table.read().select("src").distinct().selectExpr("1L batch_id", "1L seq", "'delete_vertex' op", "src", "src dst", "0 p8", "0 vendor", "0L ts")
+    table.change(emptied, 2, apply_mutations)
+    assert table.read().count() == 0 and set(table.versions().values()) == {None}
+
+
 def test_published_log_leads_the_serving_table_to_the_state(spark):
     """Propagation's log, applied by the sink, gives the propagated graph, removals and hubs included."""
     from idweave.plans import propagate

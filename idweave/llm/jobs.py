@@ -96,7 +96,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Each document's counts and likelihood ratio, and whether the quality rules keep it."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     model = quality_rules.fit_on_labels(docs, read_table(spark, root, "labels"))
-    return model.apply(docs).select("doc_id", "quality.*")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return model.apply(docs).select("doc_id", *[f"quality.{c}" for c in (*counts, "base_failed", "kept", "ratio")])
 
 
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:

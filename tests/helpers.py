@@ -49,3 +49,13 @@ def assert_same(left: Counter, right: Counter, limit: int = 5):
             f"results differ: {sum((left - right).values())} rows only in Spark {only_left}; "
             f"{sum((right - left).values())} rows only in the reference {only_right}"
         )
+
+
+def clusters(links):
+    """Each vertex of ``links`` with the frozen set of its component."""
+    group = {}
+    for u, v in links:
+        joined = group.get(u, frozenset([u])) | group.get(v, frozenset([v]))
+        for x in joined:
+            group[x] = joined
+    return group

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from helpers import root_of
+from helpers import clusters, root_of
 from idweave.operators.graph import DAY_MS
 from idweave.operators.ingest import Blocklists
 from idweave.plans import identity_jobs, planning_jobs, privacy_jobs
@@ -13,16 +13,6 @@ from idweave.plans.propagate import Params
 from idweave.sources import tables
 
 
-def clusters(links):
-    """Each vertex of ``links`` with the frozen set of its component."""
-    group = {}
-    for u, v in links:
-        joined = group.get(u, frozenset([u])) | group.get(v, frozenset([v]))
-        for x in joined:
-            group[x] = joined
-    return group
-
-
 def churn_py(links, batches):
     found = Counter()
     for b in batches:

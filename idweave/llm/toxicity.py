@@ -49,26 +49,27 @@ def maximal_segments(hits: list[tuple[int, float]], drift: float = DRIFT) -> lis
     """All maximal scoring segments, in order.
 
     ``hits`` are (place, score) of the scored words in ascending place; every
-    word between costs ``drift``.  Each hit is merged at most once, so the
-    scan is linear.
+    word between costs ``drift``.  Each segment knows the last one before it
+    with a lower total at its start, so no search passes a segment twice and
+    the scan is linear.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before it, total after it
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, total before it, total after it, last lower one
     total, place = 0.0, -1
     for at, score in hits:
         total -= drift * (at - place - 1)
         place, first, before = at, at, total
         total += score
-        after = total
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= after:
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            first, before = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, at, before, after))
-    return [Segment(a, b, after - before) for a, b, before, after in found]
+            first, _, before, _, below = found[lower]
+            del found[lower:]
+            lower = below
+        found.append((first, at, before, total, lower))
+    return [Segment(a, b, after - before) for a, b, before, after, _ in found]
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ string equals the key, so collisions do no harm.
 from __future__ import annotations
 
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from idweave.llm.text import LOWER, UPPER
 
 
 class Rule(NamedTuple):
+    """``verdict`` is ``block`` or ``allow``."""
+
     host: str
     path: str
     verdict: str
@@ -38,40 +41,44 @@ class Rule(NamedTuple):
 class DigestArray:
     """Rules sorted by digest.  Files are mapped into memory, not read whole."""
 
+    PARTS = ("digests", "starts", "ends", "blocks", "lengths", "strings")
+
     def __init__(self, folder: Path, name: str):
-        self.digests, self.ends, self.path_lengths = (
-            np.load(folder / f"{name}-{part}.npy", mmap_mode="r") for part in ("digests", "ends", "lengths"))
-        self.strings = np.load(folder / f"{name}-strings.npy", mmap_mode="r")
+        self.digests, self.starts, self.ends, self.blocks, self.path_lengths, self.strings = (
+            np.load(folder / f"{name}-{part}.npy", mmap_mode="r") for part in self.PARTS)
 
     @staticmethod
     def write(rules: Iterable[Rule], folder: Path, name: str) -> list[Path]:
-        """Store ``rules`` as four files.  Of rules with one key, a block wins."""
-        unique = {r.key: r for r in sorted(rules, key=lambda r: r.verdict == "block")}
-        rows = sorted((xxhash.xxh64_intdigest(k), f"{r.verdict}\t{k}".encode(), len(r.path)) for k, r in unique.items())
-        parts = {
-            "digests": np.array([d for d, _, _ in rows], dtype=np.uint64),
-            "ends": np.cumsum([len(s) for _, s, _ in rows], dtype=np.int64),
-            "lengths": np.unique([n for _, _, n in rows]).astype(np.int64),
-            "strings": np.frombuffer(b"".join(s for _, s, _ in rows), dtype=np.uint8),
-        }
-        paths = []
-        for part, values in parts.items():
-            paths.append(folder / f"{name}-{part}.npy")
-            np.save(paths[-1], values)
+        """Store ``rules``, read once, as one file for each part.  Of rules with one key, a block comes first.
+
+        Only numbers are sorted; the keys stay in the order given.
+        """
+        digests, ends, blocks, strings, lengths = array("Q"), array("q", [0]), array("B"), bytearray(), set()
+        for rule in rules:
+            digests.append(xxhash.xxh64_intdigest(rule.key))
+            blocks.append(rule.verdict == "block")
+            strings += rule.key.encode()
+            ends.append(len(strings))
+            lengths.add(len(rule.path))
+        bounds, blocked = np.array(ends, dtype=np.int64), np.array(blocks, dtype=bool)
+        order = np.lexsort((~blocked, np.array(digests, dtype=np.uint64)))
+        parts = (np.array(digests, dtype=np.uint64)[order], bounds[:-1][order], bounds[1:][order], blocked[order],
+                 np.array(sorted(lengths), dtype=np.int64), np.frombuffer(bytes(strings), dtype=np.uint8))
+        paths = [folder / f"{name}-{part}.npy" for part in DigestArray.PARTS]
+        for path, values in zip(paths, parts):
+            np.save(path, values)
         return paths
 
     def find(self, keys: list[str]) -> list[str | None]:
         """The verdict stored for each key, or None."""
         wanted = np.fromiter((xxhash.xxh64_intdigest(k) for k in keys), dtype=np.uint64, count=len(keys))
-        at = np.searchsorted(self.digests, wanted)
+        first, last = (np.searchsorted(self.digests, wanted, side) for side in ("left", "right"))
         out: list[str | None] = [None] * len(keys)
-        for i in np.flatnonzero(at < len(self.digests)):
-            j = at[i]
-            while j < len(self.digests) and self.digests[j] == wanted[i] and out[i] is None:
-                stored = self.strings[self.ends[j - 1] if j else 0: self.ends[j]].tobytes().decode()
-                verdict, _, key = stored.partition("\t")
-                out[i] = verdict if key == keys[i] else None
-                j += 1
+        for i in np.flatnonzero(first < last):
+            key = keys[i].encode()
+            same = (j for j in range(first[i], last[i]) if self.strings[self.starts[j]: self.ends[j]].tobytes() == key)
+            if (j := next(same, None)) is not None:
+                out[i] = "block" if self.blocks[j] else "allow"
         return out
 
     def keys(self, host: str, path: str) -> list[str]:
@@ -102,7 +109,7 @@ def publish(spark: SparkSession, rules: Iterable[Rule]) -> str:
 def filter_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow") -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every page ``(page_id, url)``.
 
-    The rule with the longest key wins.  ``rule`` is its key, or null when none
+    The rule with the longest key wins, of equally long ones the greater.  ``rule`` is its key, or null when none
     fits, and then the verdict is ``default``.  Repeated rows stay.
     """
     name = publish(pages.sparkSession, rules)

@@ -178,6 +178,20 @@ def test_url_rules(spark):
     assert url_filter.filter_urls(pages.limit(0), URL_RULES).count() == 0
 
 
+def test_url_rules_equal_a_plain_search(spark):
+    rnd = random.Random(6)
+    hosts = [".".join(rnd.choices(["a", "b", "é"], k=rnd.randint(1, 3))) for _ in range(12)]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/y"]
+    rules = [url_filter.Rule(rnd.choice(hosts), rnd.choice(paths), rnd.choice(["allow", "block"])) for _ in range(25)]
+    urls = [(i, f"http://{rnd.choice(['', 'a.', 'b.'])}{rnd.choice(hosts)}{rnd.choice(paths)}") for i in range(200)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    for row in url_filter.filter_urls(pages, rules, "none").collect():
+        fits = [r for r in rules if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
+        key = max((r.key for r in fits), key=lambda k: (len(k), k), default=None)
+        verdicts = {r.verdict for r in rules if r.key == key}
+        assert (row.rule, row.verdict) == (key, "block" if "block" in verdicts else "allow" if verdicts else "none")
+
+
 def test_colliding_digests_are_told_apart(tmp_path, monkeypatch):
     monkeypatch.setattr(url_filter.xxhash, "xxh64_intdigest", lambda key: zlib.crc32(key.encode()) % 2)
     url_filter.DigestArray.write(URL_RULES, tmp_path, "rules")

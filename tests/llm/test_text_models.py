@@ -1,6 +1,9 @@
 import math
 import os
+import random
+import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from idweave.llm import jobs, language_model, quality_rules, quality_votes, toxicity
@@ -15,6 +18,40 @@ def test_maximal_segments_are_merged_only_when_it_pays():
     assert maximal_segments([]) == []
 
 
+def best_segments(scores, first, last):
+    """The best run of ``scores[first:last]``, then the best ones on either side of it."""
+    runs = [(sum(scores[i:j]), i, j) for i in range(first, last) for j in range(i + 1, last + 1)]
+    best, i, j = max(runs, default=(0, 0, 0))
+    return [*best_segments(scores, first, i), (i, j - 1, round(best, 6)), *best_segments(scores, j, last)] if best > 0 else []
+
+
+def test_maximal_segments_equal_a_search_of_all_runs():
+    rnd = random.Random(2)
+    for _ in range(150):
+        hits = {i: rnd.uniform(0.1, 3) for i in range(30) if rnd.random() < 0.4}
+        scores = [hits.get(i, -0.7) for i in range(30)]
+        assert [(a, b, round(s, 6)) for a, b, s in maximal_segments(list(hits.items()), drift=0.7)] == best_segments(scores, 0, 30)
+
+
+def test_many_sparse_hits_take_linear_time():
+    begun = time.process_time()
+    assert len(maximal_segments([(60 * i, 2.0) for i in range(200_000)])) == 200_000
+    assert time.process_time() - begun < 10
+
+
+def test_votes_equal_a_plain_search_for_neighbours():
+    rng = np.random.default_rng(1)
+    unit = [v / np.linalg.norm(v) for v in rng.normal(size=(80, 6))]
+    labels = rng.integers(0, 2, 80).astype(float)
+    model = quality_votes.Neighbours(np.ones(quality_votes.TERMS), rng.normal(size=(quality_votes.TERMS, 6)), np.array(unit), labels)
+    counts = rng.poisson(0.3, size=(25, quality_votes.TERMS))
+    for row, vote in zip(counts, model.vote(counts)):
+        own = np.log1p(row) @ model.directions
+        nearest = sorted(((float(own @ v) / np.linalg.norm(own), label) for v, label in zip(unit, labels)), reverse=True)[:quality_votes.NEIGHBOURS]
+        weights = [max(c, 0) ** 4 for c, _ in nearest]
+        assert math.isclose(vote, sum(w * label for w, (_, label) in zip(weights, nearest)) / sum(weights), abs_tol=1e-4)
+
+
 def accuracy(scored, labels, label):
     seen = scored.where("held_out").join(labels, "doc_id").groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect()
     return dict(map(tuple, seen))
@@ -72,8 +109,6 @@ def test_base_score_equals_plain_counts(spark):
 
 
 def test_attention_gradients_match_differences():
-    import numpy as np
-
     model = language_model.Attention()
     model.weights = {k: v.astype(np.float64) * 3 for k, v in model.weights.items()}
     ids, targets, real, _ = language_model.text_windows(np.arange(40) % 9)
@@ -92,8 +127,6 @@ def test_attention_gradients_match_differences():
 
 
 def test_each_word_is_scored_once():
-    import numpy as np
-
     for length in (1, 2, 16, 31, 32, 33, 48, 49, 200):
         text = np.arange(length)
         _, targets, _, scored = language_model.text_windows(text)
@@ -101,7 +134,6 @@ def test_each_word_is_scored_once():
 
 
 def test_pieces_cover_whole_words():
-    import numpy as np
     import pyarrow as pa
 
     pieces = language_model.learn_pieces([b"nation", b"onion", b"aaaa"], np.array([5, 3, 2]))

@@ -125,7 +125,7 @@ def test_graph_stream_restarts_and_replays(spark):
     ).select(*delta_log.LOG_COLUMNS)
     log = work_path(spark, "graph-log-test")
     initial = spark.createDataFrame([], CHANGELOG_SCHEMA)
-    stream = PropagationStream(spark, work_path(spark, "graph-stream-test"))
+    stream = PropagationStream(spark, work_path(spark, "graph-stream-test"), snapshot_every=2)
     delta_log.write_batches(deltas.where("batch_id < 2"), log)
     stream.run(log, initial)
     delta_log.write_batches(deltas.where("batch_id = 2"), log)
@@ -136,6 +136,9 @@ def test_graph_stream_restarts_and_replays(spark):
     delta_log.write_batches(deltas.where("batch_id = 1"), log)  # a retried batch lands again
     stream.run(log, initial)
     assert {(r.src, r.dst): (r.p8, r.vendor, r.ts) for r in stream.state(initial).collect()} == want
+    # The last restore needs one record per vertex, however many the log holds.
+    records = stream.records(initial)
+    assert records.count() == records.select("src").distinct().count() < spark.read.parquet(stream.changelog_path).count()
 
 
 def test_crosswalk_stream_restarts_and_equals_batch(spark):

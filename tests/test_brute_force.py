@@ -281,3 +281,19 @@ def test_sync_messages_must_be_whole_and_times_integral(spark):
     rows = parse_messages(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "seq long, value string")).orderBy("seq").collect()
     assert [r.parsed for r in rows] == [True, True, False, False, True, False, False]
     assert [r.ts for r in rows][:5:4] == [1772, None] and rows[1].ts is None and rows[4].msg_type == "user_import"
+
+
+def test_rounds_over_components_move_numbers_only(spark, monkeypatch):
+    """Identifier text is long; the rounds that shuffle all links again and again must not carry it."""
+    from idweave import session
+
+    written, real = [], session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df, **metrics: written.extend(t for _, t in df.dtypes) or real(df, **metrics))
+    links = spark.createDataFrame([("a", "b"), ("c", "b"), ("d", "e"), ("f", "f"), ("g", None)], "u string, v string")
+    assert {tuple(r) for r in graph.connected_roots(links).collect()} == {("a", "c"), ("b", "c"), ("c", "c"), ("d", "e"), ("e", "e")}
+    assert written and set(written) == {"bigint"}
+    # A vertex linked only with itself, or with nothing, is a cluster of its own.
+    keys = spark.createDataFrame([("a", "ff"), ("b", "01")], "vertex string, key_hex string")
+    edges = links.select(F.col("u").alias("src"), F.col("v").alias("dst"), F.lit(255).alias("p8"))
+    got = {tuple(r) for r in graph.label_components(edges, keys).collect()}
+    assert got == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "e", 2), ("e", "e", 2), ("f", "f", 1), ("g", "g", 1)}

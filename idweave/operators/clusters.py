@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idweave.operators.graph import CERTAIN, connected_roots, label_components
+from idweave.operators.graph import CERTAIN, connected_roots, name_components, number_vertices, with_numbers
 from idweave.session import cut_lineage, materialize
 
 UNKNOWN_VENDOR = 0
@@ -42,8 +42,10 @@ def split_groups(edges: DataFrame, keys: DataFrame, max_size: int = 100) -> Data
     enough link to a vertex that went on to higher limits tells that the group
     is too large, without looking further.
     """
+    ids = number_vertices(edges.select(F.explode(F.array("src", "dst")).alias("vertex")))
+    numbered = with_numbers(edges.where(F.col("src") != F.col("dst")).select("src", "dst", "p8"), ids, "src", "dst")
     ends = F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
-    links = cut_lineage(edges.where(F.col("src") != F.col("dst")).groupBy(*ends).agg(F.max("p8").alias("p8")))
+    links = cut_lineage(numbered.groupBy(*ends).agg(F.max("p8").alias("p8")))
     # Groups change only beyond a p8 that occurs, so at most 255 limits matter.
     stated = links.where("p8 between 1 and 254").select("p8").distinct().collect()
     limits = sorted({1, CERTAIN, *(r.p8 + 1 for r in stated)})
@@ -52,8 +54,7 @@ def split_groups(edges: DataFrame, keys: DataFrame, max_size: int = 100) -> Data
         return F.element_at(F.array(*map(F.lit, limits)), place + 1)
 
     searching = {"open": F.count_if(F.col("low") < F.col("high"))}
-    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    vertices, found = materialize(vertices.select("vertex", F.lit(0).alias("low"), F.lit(len(limits) - 1).alias("high")), **searching)
+    vertices, found = materialize(ids.select(F.col("id").alias("vertex"), F.lit(0).alias("low"), F.lit(len(limits) - 1).alias("high")), **searching)
     middle = F.lit(0)  # most groups are small as they are
     while found["open"]:
         tried = vertices.withColumn("tried", F.when(F.col("low") < F.col("high"), middle))
@@ -71,10 +72,12 @@ def split_groups(edges: DataFrame, keys: DataFrame, max_size: int = 100) -> Data
         middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
 
     kept = _attach(links, vertices, "low").where((F.col("u_low") == F.col("v_low")) & (F.col("p8") >= limit(F.col("u_low"))))
-    named = label_components(kept.select(F.col("u").alias("src"), F.col("v").alias("dst"), F.lit(CERTAIN).alias("p8")), keys)
-    return vertices.join(named, "vertex", "left").select(
-        "vertex", F.coalesce("cluster", "vertex").alias("person"), F.coalesce("size", F.lit(1)).cast("bigint").alias("size"),
-        limit(F.col("low")).alias("min_p8"))
+    roots = connected_roots(kept.select("u", "v"))
+    members = vertices.join(roots, "vertex", "left").select(F.col("vertex").alias("id"), "low", F.coalesce("root", "vertex").alias("component"))
+    members = cut_lineage(members.join(ids, "id").select("vertex", "low", "component"))
+    # All members of a group have the same limit.
+    named = name_components(members, keys).select("vertex", F.col("cluster").alias("person"), "size")
+    return named.join(members.select("vertex", "low"), "vertex").select("vertex", "person", "size", limit(F.col("low")).alias("min_p8"))
 
 
 def source_dependence(adds: DataFrame) -> DataFrame:

@@ -43,3 +43,20 @@ def test_a_snapshot_restores_what_the_whole_log_restores(spark):
         assert_same(spark_rows(got.edges), spark_rows(want.edges))
         assert_same(spark_rows(got.blocked), spark_rows(want.blocked))
     assert_same(spark_rows(changelog.snapshot(early)), spark_rows(early))
+
+
+def test_late_passes_replay_changed_vertices_only(spark, monkeypatch):
+    """A pass must not work through vertices whose derived edges stayed as they were."""
+    scopes, real = [], propagate.Propagation._accept
+
+    def accept(self, found, any_hubs, scope=None):
+        scopes.append(None if scope is None else scope.count())
+        return real(self, found, any_hubs, scope)
+
+    monkeypatch.setattr(propagate.Propagation, "_accept", accept)
+    state = spark.createDataFrame([("b", "c", 255, 1, 1), ("x", "y", 255, 1, 1)], "src string, dst string, p8 int, vendor int, ts bigint")
+    deltas = spark.createDataFrame([(0, "add", "b", "a", 255, 1, 2, 1), (1, "add", "x", "z", 100, 1, 2, 1)],
+                                   "batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int")
+    run = propagate.propagate_batches(state, spark.createDataFrame([], "vertex string"), deltas)
+    assert {(r.src, r.dst) for r in run.state.collect()} == {("b", "c"), ("b", "a"), ("a", "c"), ("c", "a"), ("x", "y"), ("x", "z")}
+    assert scopes[0] is None and scopes[1:] == [2]

@@ -60,3 +60,24 @@ def test_late_passes_replay_changed_vertices_only(spark, monkeypatch):
     run = propagate.propagate_batches(state, spark.createDataFrame([], "vertex string"), deltas)
     assert {(r.src, r.dst) for r in run.state.collect()} == {("b", "c"), ("b", "a"), ("a", "c"), ("c", "a"), ("x", "y"), ("x", "z")}
     assert scopes[0] is None and scopes[1:] == [2]
+
+
+def test_late_passes_write_changed_vertices_only(spark, monkeypatch):
+    """What a pass leaves as it was must not be written again."""
+    written, real = [], propagate.cut_lineage
+
+    def cut(df):
+        table = real(df)
+        if "until" in table.columns:
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(propagate, "cut_lineage", cut)
+    state = spark.createDataFrame([("b", "c", 255, 1, 1)], "src string, dst string, p8 int, vendor int, ts bigint")
+    settled = [(0, "add", f"s{i}", f"t{i}", 100, 1, 2, 1) for i in range(40)]
+    deltas = spark.createDataFrame([(0, "add", "b", "a", 255, 1, 2, 1), *settled],
+                                   "batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int")
+    run = propagate.propagate_batches(state, spark.createDataFrame([], "vertex string"), deltas)
+    assert run.state.count() == 44
+    # The last table holds the final versions; those before it are the passes'.
+    assert written[0] == 42 and len(written) > 2 and max(written[1:-1]) <= 4

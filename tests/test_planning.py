@@ -40,6 +40,20 @@ def test_churn_over_changing_links(spark):
     assert got == churn_py(links, range(1, 7)) and {k for _, k, *_ in got} == {"merge", "split"}
 
 
+def test_churn_labels_numbers_not_names(spark, monkeypatch):
+    """Clusters are copied for every batch that touches them, so the copies must stay small."""
+    types, real = set(), planning_jobs.connected_roots
+
+    def roots(links):
+        types.update(t for _, t in links.dtypes)
+        return real(links)
+
+    monkeypatch.setattr(planning_jobs, "connected_roots", roots)
+    df = spark.createDataFrame([("a", "b", None, None), ("b", "c", 3, None)], "src string, dst string, since bigint, until bigint")
+    keys = spark.createDataFrame([("a", "09"), ("b", "01"), ("c", None)], "vertex string, key_hex string")
+    assert planning_jobs.churn(df, keys).collect() == [] and types == {"bigint"}
+
+
 def test_retention_counts(spark):
     day = DAY_MS
     edges = spark.createDataFrame([("a", "b", 10 * day), ("a", "c", 1), ("b", "a", 9 * day), ("c", "a", 9 * day - 1), ("d", "a", 2 * day)], "src string, dst string, ts bigint")

@@ -1,11 +1,14 @@
 """Cluster labels, capped closure, rebuilds, key ranges and estimates against plain Python."""
 
+import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import root_of
 from test_brute_force import closure_py, q
+from idweave.operators import graph
 from idweave.operators.interchange import vertex_keys
 from idweave.plans import graph_jobs, interchange_jobs, sync_jobs
 from idweave.sources import tables
@@ -122,6 +125,42 @@ def test_retract_cascade(spark):
     assert got == edges - gone
 
 
+def _cascade_py(edges, retracted, max_iter):
+    level, gone = set(retracted), set(retracted)
+    for _ in range(max_iter - 1):
+        met = {(x, y) for k, x in level for j, y in edges if j == k and y != x}
+        level = met | {(y, x) for x, y in met}
+        gone |= level
+    return edges - gone
+
+
+@pytest.mark.parametrize("max_iter, hub_degree", [(1, 0), (2, 2), (3, 0), (3, 2), (3, 9), (4, 2)])
+def test_cascade_looks_up_what_hubs_fan_out_to(spark, max_iter, hub_degree):
+    rnd = random.Random(max_iter * 10 + hub_degree)
+    names = "abcdefghijklmnopqrstuvwxyz"
+    edges = {(rnd.choice(names), rnd.choice(names)) for _ in range(45)} | {("a", x) for x in names[8:16]} | {(x, "b") for x in names[12:20]}
+    retracted = set(rnd.sample(sorted(edges), 2)) | {("a", "z"), ("c", "a")}
+    stored = spark.createDataFrame([(s, d, 255, 1, 1) for s, d in edges], "src string, dst string, p8 int, vendor int, ts bigint")
+    got = graph.retract_edges_cascade(stored, spark.createDataFrame(sorted(retracted), "src string, dst string"), max_iter, hub_degree)
+    assert {(r.src, r.dst) for r in got.collect()} == _cascade_py(edges, retracted, max_iter)
+
+
+def test_cascade_from_a_hub_does_not_list_all_pairs_of_its_neighbours(spark, monkeypatch):
+    written, cut = [], graph.cut_lineage
+
+    def counted(df):
+        table = cut(df)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "cut_lineage", counted)
+    edges = spark.range(600).selectExpr("'hub' AS src", "concat('v', id) AS dst", "255 AS p8", "1 AS vendor", "id AS ts")
+    edges = edges.unionByName(edges.selectExpr("dst AS src", "src AS dst", "p8", "vendor", "ts"))
+    left = graph.retract_edges_cascade(edges, edges.where("src = 'hub' AND ts < 300").select("src", "dst"))
+    assert left.count() == 0
+    assert max(written) < 10_000
+
+
 def test_key_ranges_and_skew(spark):
     rows = interchange_jobs.assign_key_ranges(spark, ROOT).collect()
     ordered = sorted(rows, key=lambda r: (r.key_hex, r.src))

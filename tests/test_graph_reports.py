@@ -125,6 +125,14 @@ def test_retract_cascade(spark):
     assert got == edges - gone
 
 
+def test_cluster_labels_read_the_edges_once(spark, tmp_path):
+    rows = [("1:a", "2:a", 255, 1, 1), ("2:a", "x:r", 255, 1, 1), ("3:a", "4:a", 200, 1, 1)]
+    spark.createDataFrame(rows, "src string, dst string, p8 int, vendor int, ts bigint").write.parquet(f"{tmp_path}/stored")
+    labels = graph_jobs.cluster_labels(spark.read.parquet(f"{tmp_path}/stored"), tables.registry(spark, ROOT))
+    assert {(r.vertex, r.size) for r in labels.collect()} == {("1:a", 3), ("2:a", 3), ("x:r", 3)}
+    assert not [f for f in labels.inputFiles() if f"{tmp_path}/stored" in f]
+
+
 def _cascade_py(edges, retracted, max_iter):
     level, gone = set(retracted), set(retracted)
     for _ in range(max_iter - 1):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.operators import ingest, reports
-from idweave.operators.graph import closure, find_hubs
+from idweave.operators.graph import certain_groups, closure, find_hubs
 from idweave.operators.ingest import FUNNEL_COLUMNS, VENDOR_SYNC
 from idweave.session import work_path
 from idweave.sources import delta_log, tables
@@ -240,11 +240,13 @@ def identity_clusters(spark: SparkSession, root: str, max_edges: int = CLUSTER_M
     hubs = spark.read.parquet(f"{out}/blocked")
     h = hubs.select(F.col("vertex").alias("_h"))
     kept = edges.join(h, edges["src"] == h["_h"], "left_anti")
-    kept = kept.join(h, kept["dst"] == h["_h"], "left_anti")
-    closure(kept, 0.75).write.parquet(f"{out}/closed_edges")
+    kept = cut_lineage(kept.join(h, kept["dst"] == h["_h"], "left_anti"))
+    # Every link is certain and holds both ways, so closure and labels share the same groups.
+    groups = cut_lineage(certain_groups(kept))
+    closure(kept, 0.75, groups=groups).write.parquet(f"{out}/closed_edges")
     # Closing certain edges adds pairs inside components only, so the direct
     # edges give the same components with far fewer rows.
-    labels = cluster_labels(kept, tables.registry(spark, root), min_p8=255)
+    labels = cluster_labels(kept, tables.registry(spark, root), min_p8=255, groups=groups)
     labels.write.parquet(f"{out}/labels")
     return spark.read.parquet(f"{out}/labels")
 

@@ -133,6 +133,13 @@ def test_cluster_labels_read_the_edges_once(spark, tmp_path):
     assert not [f for f in labels.inputFiles() if f"{tmp_path}/stored" in f]
 
 
+def test_identity_clusters_find_the_groups_once(spark, monkeypatch):
+    calls, components_of = [], graph.components
+    monkeypatch.setattr(graph, "components", lambda links: calls.append(1) or components_of(links))
+    assert sync_jobs.identity_clusters(spark, root_of("sf0.001")).count() > 0
+    assert len(calls) == 1
+
+
 def _cascade_py(edges, retracted, max_iter):
     level, gone = set(retracted), set(retracted)
     for _ in range(max_iter - 1):

@@ -81,3 +81,31 @@ def test_late_passes_write_changed_vertices_only(spark, monkeypatch):
     assert run.state.count() == 44
     # The last table holds the final versions; those before it are the passes'.
     assert written[0] == 42 and len(written) > 2 and max(written[1:-1]) <= 4
+
+
+def test_a_pass_shuffles_the_edges_it_replays_once(spark, monkeypatch):
+    """Apart from the edges themselves, only the few vertex drops may be shuffled."""
+    plans, real = [], propagate.Propagation._accept
+
+    def accept(self, found, any_hubs, scope=None):
+        edges = real(self, found, any_hubs, scope)
+        if scope is not None:
+            plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return edges
+
+    monkeypatch.setattr(propagate.Propagation, "_accept", accept)
+    state = spark.createDataFrame([("b", "c", 255, 1, 1)], "src string, dst string, p8 int, vendor int, ts bigint")
+    deltas = spark.createDataFrame([(0, "add", "b", "a", 255, 1, 2, 1)],
+                                   "batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int")
+    run = propagate.propagate_batches(state, spark.createDataFrame([], "vertex string"), deltas)
+    assert {(r.src, r.dst) for r in run.state.collect()} == {("b", "c"), ("b", "a"), ("a", "c"), ("c", "a")}
+    assert plans and all(plan.count("Exchange hashpartitioning") <= 2 for plan in plans)
+
+
+def test_of_equal_derived_edges_the_lowest_iteration_is_kept(spark):
+    """Deltas may arrive with an iteration above 1, so edges derived at one moment can differ in it alone."""
+    state = spark.createDataFrame([("k", "y", 255, 1, 1), ("m", "y", 255, 1, 1)], "src string, dst string, p8 int, vendor int, ts bigint")
+    deltas = spark.createDataFrame([(0, "add", "k", "x", 255, 1, 2, 2), (0, "add", "m", "x", 255, 1, 2, 1)],
+                                   "batch_id bigint, op string, src string, dst string, p8 int, vendor int, ts bigint, iter int")
+    run = propagate.propagate_batches(state, spark.createDataFrame([], "vertex string"), deltas)
+    assert [r.iter for r in run.versions.where("src = 'y' and dst = 'x'").collect()] == [2]
